@@ -62,6 +62,24 @@ def table_counts(df: DataFrame) -> DataFrame:
     )
 
 
+def counts_from_groups(groups: DataFrame, count_col: str) -> DataFrame:
+    """Table counts from grouped rows (distinct rows with their ``count_col``)."""
+    k = F.col(count_col)
+    rows_only = groups.drop(count_col)
+    return groups.agg(
+        F.coalesce(F.sum(k), F.lit(0)).cast("bigint").alias("rows"),
+        F.lit(len(rows_only.columns)).cast("bigint").alias("columns"),
+        F.coalesce(F.sum(k * missing_in_row(rows_only)), F.lit(0)).cast("bigint").alias("missing_cells"),
+        F.coalesce(F.sum(k - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
+    )
+
+
+def merge_groups(groups: DataFrame, count_col: str) -> DataFrame:
+    """Re-group grouped rows, adding the counts of equal rows."""
+    keys = [c for c in groups.columns if c != count_col]
+    return groups.groupBy(*keys).agg(F.sum(count_col).cast("bigint").alias(count_col))
+
+
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """One row: ``duplicate_row_count`` and its share of all rows."""
     return table_counts(df).select(

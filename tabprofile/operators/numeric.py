@@ -35,10 +35,12 @@ def as_double(f: T.StructField) -> Column:
     return nan_to_null_column(f.name, f.dataType).cast("double")
 
 
-def numeric_values(df: DataFrame) -> DataFrame:
+def numeric_values(df: DataFrame, weighted: DataFrame | None = None) -> DataFrame:
     """Long form ``(name, value)``: one row per non-missing numeric value.
 
-    A multiset: repeated values and repeated rows each give a row.
+    A multiset: repeated values and repeated rows each give a row.  With
+    ``weighted`` (``df``'s rows plus a ``weight`` column named by the caller,
+    see ``TableProfiler``) the rows carry that weight.
     """
     fields = numeric_fields(df)
     if not fields:
@@ -46,9 +48,39 @@ def numeric_values(df: DataFrame) -> DataFrame:
     pairs = F.array(
         *[F.struct(F.lit(f.name).alias("name"), as_double(f).alias("value")) for f in fields]
     )
+    if weighted is not None:
+        wcol = [c for c in weighted.columns if c not in df.columns][0]
+        return weighted.select(F.col(wcol).cast("bigint").alias("weight"), F.inline(pairs)).where(
+            F.col("value").isNotNull()
+        )
     return df.select(F.inline(pairs)).where(F.col("value").isNotNull())
 
 
+def summary_struct(f: T.StructField, weight: Column | None = None) -> Column:
+    """Per-column summary aggregate; with ``weight`` each row counts that many times.
+
+    The weighted spread is left to a second pass around the mean.
+    """
+    if weight is None:
+        return _summary_struct(f)
+    x = as_double(f)
+    is_inf = F.abs(x) == F.lit(INF)
+    finite = F.when(~is_inf, x)
+    n = F.coalesce(F.sum(F.when(x.isNotNull(), weight)), F.lit(0))
+    return F.struct(
+        F.lit(f.name).alias("name"),
+        n.cast("bigint").alias("n"),
+        F.min(x).alias("minimum"),
+        F.max(x).alias("maximum"),
+        (F.sum(x * weight) / n).alias("mean"),
+        F.lit(None).cast("double").alias("standard_deviation"),
+        F.min(finite).alias("finite_min"),
+        F.max(finite).alias("finite_max"),
+        F.coalesce(F.sum(F.when(x == F.lit(-INF), weight)), F.lit(0)).cast("bigint").alias("neg_inf"),
+        F.coalesce(F.sum(F.when(x == F.lit(INF), weight)), F.lit(0)).cast("bigint").alias("pos_inf"),
+    )
+
+
 def _summary_struct(f: T.StructField) -> Column:
     x = as_double(f)
     is_inf = F.abs(x) == F.lit(INF)

@@ -44,11 +44,20 @@ COLUMN_PROFILE_SCHEMA = (
 class TableProfiler:
     """Lazily computed profile pieces of one DataFrame; summaries are shared."""
 
-    def __init__(self, df: DataFrame):
+    def __init__(self, df: DataFrame, weight: str | None = None):
+        """Profile ``df``; with ``weight``, each row stands for that many copies.
+
+        Weighted input is how grouped rows (distinct rows with their counts,
+        e.g. the state of an incremental profile) are profiled exactly
+        without expanding them.
+        """
+        self.weight = weight
+        self.w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+        self.data = df.drop(weight) if weight else df
         self.df = df
         self.spark = df.sparkSession
-        self.fields = df.schema.fields
-        self.numeric_names = [f.name for f in numops.numeric_fields(df)]
+        self.fields = self.data.schema.fields
+        self.numeric_names = [f.name for f in numops.numeric_fields(self.data)]
 
     # -- step 1: one pass of per-column counts and moments -------------------
     @cached_property
@@ -58,33 +67,56 @@ class TableProfiler:
                 F.struct(
                     F.lit(pos).alias("position"),
                     F.lit(f.name).alias("name"),
-                    F.count_if(is_missing(f.name, f.dataType)).cast("bigint").alias("missing_count"),
+                    F.coalesce(F.sum(F.when(is_missing(f.name, f.dataType), self.w)), F.lit(0))
+                    .cast("bigint").alias("missing_count"),
                 )
                 for pos, f in enumerate(self.fields)
             ]
         )
-        numeric = [numops._summary_struct(f) for f in numops.numeric_fields(self.df)]
+        numeric = [numops.summary_struct(f, self.w if self.weight else None) for f in numops.numeric_fields(self.data)]
         row = self.df.agg(
-            F.count(F.lit(1)).cast("bigint").alias("rows"),
+            F.coalesce(F.sum(self.w), F.lit(0)).cast("bigint").alias("rows"),
             per_col.alias("columns"),
             F.array(*numeric).alias("numeric") if numeric else F.lit(None).alias("numeric"),
         ).collect()[0]
-        return {
-            "rows": row["rows"],
-            "columns": [c.asDict() for c in row["columns"]],
-            "numeric": {r["name"]: r.asDict() for r in (row["numeric"] or [])},
-        }
+        numeric_rows = {r["name"]: r.asDict() for r in (row["numeric"] or [])}
+        if self.weight and numeric_rows:
+            self._weighted_spread(numeric_rows)
+        return {"rows": row["rows"], "columns": [c.asDict() for c in row["columns"]], "numeric": numeric_rows}
+
+    def _weighted_spread(self, numeric_rows: dict) -> None:
+        """Population spread of weighted values, in a second pass around the mean."""
+        parts = []
+        for f in numops.numeric_fields(self.data):
+            mean = numeric_rows[f.name]["mean"]
+            x = numops.as_double(f)
+            if mean is None or mean != mean or abs(mean) == float("inf"):
+                parts.append(F.lit(None).cast("double").alias(f.name))
+                continue
+            d = x - F.lit(mean)
+            parts.append(F.sum(F.when(x.isNotNull(), self.w * d * d)).alias(f.name))
+        sums = self.df.agg(*parts).collect()[0]
+        for f in numops.numeric_fields(self.data):
+            r = numeric_rows[f.name]
+            if r["n"] and r["neg_inf"] + r["pos_inf"] > 0:
+                r["standard_deviation"] = float("nan")
+            elif r["n"] and sums[f.name] is not None:
+                r["standard_deviation"] = (sums[f.name] / r["n"]) ** 0.5
+            elif r["n"] and r["mean"] != r["mean"]:
+                r["standard_deviation"] = float("nan")
 
     @cached_property
     def numeric_values(self) -> DataFrame:
-        return numops.numeric_values(self.df)
+        return numops.numeric_values(self.data, self.weight and self.df)
 
     # -- step 3: exact quartiles ---------------------------------------------
     @cached_property
     def quartiles(self) -> DataFrame:
         """Per numeric column: ``n`` and unrounded quartiles and median."""
         bounds = qtl.bounds_from_summary(self.summary["numeric"].values())
-        qin = qtl.quantile_inputs(self.numeric_values, bounds, self.numeric_names)
+        qin = qtl.quantile_inputs(
+            self.numeric_values, bounds, self.numeric_names, weight="weight" if self.weight else None
+        )
         return qtl.quartile_columns(qin)
 
     def iqr_fences(self) -> DataFrame:
@@ -99,13 +131,18 @@ class TableProfiler:
             .select("name", "value")
         )
 
+
     def outlier_counts(self) -> DataFrame:
         """Per numeric column: raw ``outlier_count`` and ``n`` (null without values)."""
         fences = F.broadcast(self.iqr_fences())
         counted = (
             self.numeric_values.join(fences, "name")
             .groupBy("name")
-            .agg(F.count_if(qtl.is_outlier(F.col("value"), F.col("lower_bound"), F.col("upper_bound"))).alias("oc"))
+            .agg(
+                F.sum(
+                    F.when(qtl.is_outlier(F.col("value"), F.col("lower_bound"), F.col("upper_bound")), self._value_weight)
+                ).alias("oc")
+            )
         )
         q = self.quartiles.select("name", "n")
         return q.join(counted, "name", "left").select(
@@ -114,6 +151,10 @@ class TableProfiler:
             F.when(F.col("n") > 0, F.coalesce("oc", F.lit(0))).cast("bigint").alias("outlier_count"),
         )
 
+    @property
+    def _value_weight(self):
+        return F.col("weight") if self.weight else F.lit(1)
+
     def outlier_summary(self) -> DataFrame:
         oc = self.outlier_counts()
         return oc.select(
@@ -154,7 +195,7 @@ class TableProfiler:
     def column_profile(self) -> DataFrame:
         """One row per column with type, counts and (numeric columns) statistics."""
         base = self._column_rows()
-        uniq = colops.unique_counts(self.df).select("name", "unique_count")
+        uniq = colops.unique_counts(self.data).select("name", "unique_count")
         num = self.numeric_summary().select("name", "minimum", "maximum", "mean", "standard_deviation")
         qs = self.quartiles.select("name", "median", "first_quartile", "third_quartile")
         oc = self.outlier_counts()
@@ -190,6 +231,8 @@ class TableProfiler:
     # -- whole-table quality ----------------------------------------------------
     @cached_property
     def counts(self) -> DataFrame:
+        if self.weight:
+            return dupops.counts_from_groups(self.df, self.weight)
         return dupops.table_counts(self.df)
 
     def quality_report(self) -> DataFrame:

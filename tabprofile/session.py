@@ -31,24 +31,27 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     )
 
 
+_LOCAL_FOLDERS: dict[int, str] = {}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide work folder: ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a fresh private folder, which is
-    recorded in the session so later calls reuse it.  A cluster session
-    without it is an error: a machine-local folder would not be shared.
+    A local session without the setting gets a fresh private folder (kept for
+    the life of its context).  A cluster session without it is an error: a
+    machine-local folder would not be shared by the executors.
     """
-    folder = spark.conf.get(CHECKPOINT_KEY, None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = sc.getConf().get(CHECKPOINT_KEY, None)
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="tabprofile-")
-    spark.conf.set(CHECKPOINT_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    key = id(sc._jsc)
+    if key not in _LOCAL_FOLDERS:
+        _LOCAL_FOLDERS[key] = tempfile.mkdtemp(prefix="tabprofile-")
+        sc.setCheckpointDir(_LOCAL_FOLDERS[key])
+    return _LOCAL_FOLDERS[key]
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
