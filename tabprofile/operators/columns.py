@@ -109,18 +109,35 @@ def unique_counts(df: DataFrame) -> DataFrame:
     return df.agg(per_col.alias("_cols")).select(F.inline("_cols"))
 
 
-def approx_unique_counts(df: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per column: HyperLogLog++ estimate of distinct non-missing values.
-
-    The sketch keeps a fixed-size register array per column, so memory does not
-    grow with the data.  A standard error of 1% keeps the estimate within 5% of
-    the exact count with overwhelming probability; small counts are exact.
+def sketch_key(name: str, dtype: T.DataType) -> Column:
+    """The value in a form the HLL sketch accepts (integer or text), equal
+    exactly when the values are equal: NaN is missing, -0.0 is 0.0, arrays and
+    other nested values compare by their JSON text."""
+    c = F.col(name)
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return c.cast("bigint")
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        return c
+    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(distinct_key(name, dtype))
+    return distinct_key(name, dtype).cast("string")
+
+
+def approx_unique_counts(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per column: HyperLogLog estimate of distinct non-missing values.
+
+    A DataSketches HLL sketch with 2^14 registers per column has a relative
+    standard error near 0.8%, so estimates land within 5% of the exact count
+    with overwhelming probability; small counts are exact.  Sketches are
+    fixed-size binary buffers merged map-side, so memory does not grow with
+    the data and a hot value costs nothing extra.
     """
     per_col = _per_column(
         df,
         {
-            "unique_count_estimate": lambda pos, f: F.approx_count_distinct(
-                distinct_key(f.name, f.dataType), relative_error
+            "unique_count_estimate": lambda pos, f: F.coalesce(
+                F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key(f.name, f.dataType), lg_config_k)),
+                F.lit(0),
             ).cast("bigint")
         },
     )
