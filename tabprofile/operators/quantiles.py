@@ -35,9 +35,9 @@ INF = float("inf")
 NAN = float("nan")
 
 # Largest number of values an interval may hold before it is read value by value.
-EXACT_LIMIT = 2_000_000
+EXACT_LIMIT = 20_000
 # Histogram resolution of one narrowing round.
-BINS = 1024
+BINS = 4096
 
 
 @dataclass(frozen=True)
