@@ -21,7 +21,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +29,8 @@ from tabprofile.llm.columns import free_name, unit_hash
 UNDETERMINED = "und"
 # Contexts at the start of a text are filled with this byte, a line feed.
 START = 10
-# Bytes scored at once; bounds the memory of the look-ups.
-CHUNK = 1 << 20
+# Bytes counted or scored at once; bounds the memory of the look-ups.
+CHUNK = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -45,29 +44,32 @@ class LanguageModel:
     cost: np.ndarray
 
 
-def _padded(values: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Texts laid end to end, each after ``order`` start bytes, and where each begins."""
-    begins = np.cumsum(lengths + order) - lengths
-    out = np.full(int(lengths.sum()) + order * len(lengths), START, np.uint8)
-    shift = np.repeat(begins - (np.cumsum(lengths) - lengths), lengths)
-    out[np.arange(len(values)) + shift] = values
-    return out, begins
+def _grams(order: int):
+    """Count runs of ``order + 1`` bytes per language, a few texts at a time."""
 
+    def codes(text: bytes) -> np.ndarray:
+        data = np.frombuffer(bytes([START]) * order + text, np.uint8)
+        code = np.zeros(len(text), np.int64)
+        for i in range(order + 1):
+            code = code << 8 | data[i : i + len(text)]
+        return code
 
-def _grams(order: int):
-    """Count runs of ``order + 1`` bytes per language, batch by batch."""
+    def counted(lang: str, parts: list[np.ndarray]) -> pd.DataFrame:
+        gram, n = np.unique(np.concatenate(parts), return_counts=True)
+        return pd.DataFrame({"lang": lang, "gram": gram, "n": n})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                lengths = np.array([len(t) for t in texts])
-                data, begins = _padded(np.frombuffer(b"".join(texts), np.uint8), lengths, order)
-                ends = np.repeat(begins, lengths) + np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-                code = np.zeros(len(ends), np.int64)
-                for back in range(order, -1, -1):
-                    code = code << 8 | data[ends - back]
-                gram, n = np.unique(code, return_counts=True)
-                yield pd.DataFrame({"lang": lang, "gram": gram, "n": n})
+                parts, size = [], 0
+                for text in texts:
+                    parts.append(codes(text))
+                    size += len(text)
+                    if size > CHUNK:
+                        yield counted(lang, parts)
+                        parts, size = [], 0
+                if parts:
+                    yield counted(lang, parts)
 
     return count
 
@@ -129,7 +131,7 @@ def compile_model(grams: pd.DataFrame, order: int, min_context: int = 1) -> Lang
         known = levels[k][at] == context if len(levels[k]) else np.zeros(len(context), bool)
         return first[k] + at, known
 
-    follow = np.zeros((states, width), np.int32)
+    follow = np.zeros((states, width), np.int64)
     suffix = np.zeros(states, np.int64)
     for k in range(order + 1):
         own = slice(first[k], first[k] + len(levels[k]))
@@ -172,48 +174,36 @@ def _code_lengths(counts: np.ndarray, suffix: np.ndarray, order: int) -> np.ndar
     return np.where(coded, bits, rest[:, None])
 
 
-def code_lengths(model: LanguageModel, values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Bits of each text in each language; ``values`` holds the texts end to end."""
-    out = np.zeros((len(lengths), len(model.languages)))
-    data, begins = _padded(values, lengths, model.order)
-    column = model.symbol[data]
+def code_length(model: LanguageModel, text: bytes) -> np.ndarray:
+    """Bits that the whole text takes in each language."""
+    bits = np.zeros(len(model.languages))
     width = int(model.symbol.max()) + 1
-    owner = np.repeat(np.arange(len(lengths)), lengths + model.order)
-    inside = np.ones(len(data), bool)
-    for back in range(1, model.order + 1):
-        inside[begins - back] = False
-    for low in range(0, len(data), CHUNK):
-        at = low + np.flatnonzero(inside[low : low + CHUNK])
-        if not len(at):
-            continue
-        state = np.zeros(len(at), np.int64)
-        for back in range(model.order, 0, -1):
-            state = model.follow[state * width + column[at - back]]
-        bits = model.cost[state.astype(np.int64) * width + column[at]]
-        edges = np.flatnonzero(np.diff(owner[at], prepend=-1))
-        out[owner[at[edges]]] += np.add.reduceat(bits, edges, axis=0, dtype=np.float64)
-    return out
+    padded = bytes([START]) * model.order + text
+    for low in range(0, len(text), CHUNK):
+        column = model.symbol[np.frombuffer(padded[low : low + CHUNK + model.order], np.uint8)]
+        n = len(column) - model.order
+        state = np.zeros(n, np.int64)
+        for i in range(model.order):
+            state = model.follow[state * width + column[i : i + n]]
+        bits += model.cost[state * width + column[model.order :]].sum(0, dtype=np.float64)
+    return bits
 
 
 def _predictor(model: LanguageModel):
     @F.arrow_udf("struct<lang:string,score:double,bits_per_byte:double>")
-    def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in texts:
-            lengths = np.asarray(pc.fill_null(pc.binary_length(batch), 0), np.int64)
-            values = np.frombuffer(b"".join(x.as_py() or b"" for x in batch), np.uint8)
-            bits = code_lengths(model, values, lengths)
-            best = bits.argmin(1)
-            least = bits[np.arange(len(bits)), best]
-            score = 1 / np.exp2(np.minimum(0, least[:, None] - bits)).sum(1)
-            known = (lengths > 0) & np.asarray(batch.is_valid())
-            yield pa.StructArray.from_arrays(
-                [
-                    pa.array(np.array(model.languages, object)[best], pa.string(), mask=~known),
-                    pa.array(score, mask=~known),
-                    pa.array(least / np.maximum(lengths, 1), mask=~known),
-                ],
-                ["lang", "score", "bits_per_byte"],
-            )
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            rows = []
+            for text in batch:
+                if not text.is_valid:
+                    rows.append(None)
+                    continue
+                text = text.as_py()
+                bits = code_length(model, text)
+                best = int(bits.argmin())
+                score = 1 / np.exp2(bits[best] - bits).sum()
+                rows.append((model.languages[best], float(score), float(bits[best] / len(text))))
+            yield pa.array(rows, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("bits_per_byte", pa.float64())]))
 
     return predict
 
