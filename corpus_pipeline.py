@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprofile.llm import language_id, line_dedup, simhash
+from tabprofile.llm import language_id, line_dedup, mixing, pieces, simhash
 from tabprofile.session import job_folder
 from tabprofile.sources.tables import read_table
 
@@ -34,10 +34,25 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return simhash.drop_near_duplicates(docs, shingle=3, max_distance=2)
 
 
+def balanced(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Read small sources up to twice, in blocks that all have the target weights."""
+    mixed, _, draw = mixing.mix(docs, most_repeats=2.0)
+    ordered = mixed.repartitionByRange(f"{draw}.block", f"{draw}.place").sortWithinPartitions(f"{draw}.block", f"{draw}.place")
+    return ordered.select(*docs.columns)
+
+
+def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Sampled piece ids of every document in the mixture."""
+    vocabulary = pieces.load_vocabulary()
+    return docs.select("doc_id", "source", "lang", pieces.encode(F.col("text"), F.col("doc_id"), vocabulary).alias("pieces"))
+
+
 STAGES = [
     ("language", known_languages),
     ("lines", own_lines),
     ("near_duplicates", one_of_each),
+    ("mixture", balanced),
+    ("pieces", encoded),
 ]
 
 

@@ -19,7 +19,7 @@ def lower_ascii(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The words of a text; an empty array for null and for texts without words."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), WORD_SPACE), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_SPACE), "")
 
 
 def free_name(df: DataFrame, name: str) -> str:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprofile.llm import language_id, line_dedup, simhash
+from tabprofile.llm import language_id, licences, line_dedup, mixing, neighbours, pieces, quality_rules, sharding, simhash, url_filter
 from tabprofile.llm.columns import checkpointed
 from tabprofile.sources.tables import read_table
 
@@ -50,3 +50,102 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return prints.withColumnRenamed("key", "doc_id").join(groups, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document into sampled pieces and check that they spell its text."""
+    docs = read_table(spark, root, "documents")
+    vocabulary = pieces.load_vocabulary()
+    encoded = docs.select("doc_id", "text", pieces.encode(F.col("text"), F.col("doc_id"), vocabulary).alias("pieces"))
+    return encoded.select(
+        "doc_id",
+        F.when(F.col("pieces").isNull(), 0).otherwise(F.size("pieces")).alias("n_pieces"),
+        pieces.decode(F.col("pieces"), vocabulary).eqNullSafe(F.col("text")).alias("lossless"),
+        "pieces",
+    )
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Deal all documents into eight shards of near equal size in bytes."""
+    placed = sharding.shard(read_table(spark, root, "documents"), shards=8)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Read sources at most twice to balance them: one row each time a document is read."""
+    docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
+    mixed, sources, draw = mixing.mix(docs, most_repeats=2.0)
+    weights = sources.select("source", "weight", "passes")
+    return mixed.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), f"{draw}.*").join(F.broadcast(weights), "source")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of every document and whether it is kept.
+
+    Short or repetitive documents fail at once; rules learned from labelled
+    documents decide on the rest.
+    """
+    docs, labels = (read_table(spark, root, t) for t in ("documents", "labels"))
+    repetitive = 100 * F.col("n_repeat_words") > 50 * F.col("n_words")
+    known = checkpointed(
+        quality_rules.text_statistics(docs).withColumn("base_failed", (F.col("n_words") < 50) | repetitive)
+    )
+    judged = known.where("not base_failed").join(labels.select("doc_id", (F.col("quality") == 0).alias("bad")), "doc_id")
+    rule = quality_rules.first_match(quality_rules.learn(judged, "bad", "doc_id"))
+    return known.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & rule.isNull()).alias("kept"),
+        F.when(~F.col("base_failed"), rule).alias("rule"),
+    )
+
+
+# What curators decided about hosts and paths before any reputation was learned.
+URL_RULES = [
+    url_filter.Rule("net", "/", "block"),
+    url_filter.Rule("example.net", "/en/", "allow"),
+    url_filter.Rule("example.com", "/de/", "block"),
+    url_filter.Rule("org", "/fr/", "allow"),
+]
+
+
+def article_text(html: Column) -> Column:
+    """The running text of a page's article: no headline, no tags, entities read, spaces single."""
+    body = F.regexp_replace(F.regexp_extract(html, r"(?s)<article>(.*?)</article>", 1), r"(?s)<h1>.*?</h1>", "")
+    text = F.regexp_replace(F.regexp_replace(body, r"</?b>", ""), r"<[^>]+>", " ")
+    for entity, character in {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#x27;": "'", "&#39;": "'", "&amp;": "&"}.items():
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    return single_spaced(text)
+
+
+def single_spaced(text: Column) -> Column:
+    return F.btrim(F.regexp_replace(text, r"\s+", " "))
+
+
+def page_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled pages as ``host, bad``: a page has the label of the document whose text it shows."""
+    pages, docs, labels = (read_table(spark, root, t) for t in ("pages", "documents", "labels"))
+    texts = docs.select("doc_id", F.xxhash64(single_spaced(F.col("text"))).alias("text_key"))
+    known = texts.join(labels, "doc_id").groupBy("text_key").agg(F.max(((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")).alias("bad"))
+    shown = pages.select(url_filter.host_of(F.col("url")).alias("host"), F.xxhash64(article_text(F.col("html"))).alias("text_key"))
+    return shown.join(known, "text_key").select("host", (F.col("bad") == 1).alias("bad"))
+
+
+def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by its url: curated rules first, then its host's reputation."""
+    pages = read_table(spark, root, "pages").select("page_id", "url")
+    judged, judgement = url_filter.judge(pages, page_outcomes(spark, root), URL_RULES)
+    return judged.select("page_id", f"{judgement}.*")
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice in the documents, with its licence."""
+    return licences.scan(read_table(spark, root, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is divisible by 20."""
+    vectors = read_table(spark, root, "embeddings")
+    index = neighbours.build(vectors)
+    return neighbours.search(index, vectors.where("vec_id % 20 = 0"), k=20)
