@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 
 from tabprofile.llm.columns import checkpointed
 
-DEGREE = 20
+DEGREE = 40
 # Neighbourhoods joined in one call, and vectors compared in one guess: both bound memory.
 TOGETHER, WINDOW = 256, 256
-GUESSES, MOST_ROUNDS = 4, 10
+GUESSES, MOST_ROUNDS = 4, 8
 # Building stops when a round renews less than this share of all links.
-SETTLED = 0.01
+SETTLED = 0.02
 # Nodes every query compares itself with first, and the nearest nodes it keeps in mind.
-ENTRIES, BEAM = 512, 64
+ENTRIES, BEAM = 512, 96
 
 
 @dataclass(frozen=True)
@@ -181,7 +181,7 @@ def _entry_scores(node: np.ndarray, entries: np.ndarray):
     return score
 
 
-def search(index: Index, queries: DataFrame, k: int = DEGREE) -> DataFrame:
+def search(index: Index, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` nearest rows of every query: ``query_id, rank, <id>, score``.
 
     ``queries`` has the columns of the indexed table; a row with the query's own
