@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabprofile.llm.columns import free_name
+from tabprofile.llm.columns import checkpointed, free_name
+
+# Up to this many boilerplate lines (8 bytes each) over all sites are sent to every
+# executor; beyond it, pages are joined to them by site.
+BROADCAST_LINES = 2_000_000
 
 
 def _lines(text: Column) -> Column:
@@ -57,7 +61,9 @@ def drop_boilerplate(
     (together with the empty name), and repeated rows count as pages of their own.
     """
     key, lines, mine, gone = (free_name(pages, n) for n in ("site_key", "site_lines", "page_lines", "lines_dropped"))
-    common = boilerplate(pages, site, text, ratio, min_pages).select(F.col("site").alias(key), F.col("lines").alias(lines))
+    common = checkpointed(boilerplate(pages, site, text, ratio, min_pages)).select(F.col("site").alias(key), F.col("lines").alias(lines))
+    if (common.agg(F.sum(F.size(lines))).first()[0] or 0) <= BROADCAST_LINES:
+        common = F.broadcast(common)
     joined = pages.withColumn(key, F.coalesce(F.col(site).cast("string"), F.lit(""))).join(common, key, "left")
     # The few common lines that this page has; most pages have none and skip the rest.
     hit = F.array_intersect(_line_keys(F.col(text)), F.coalesce(F.col(lines), F.array().cast("array<bigint>")))
