@@ -35,6 +35,7 @@ LEAST_CHANCE = 1e-6
 KEPT_WORDS, CHARACTERS = 60_000, 1 << 19
 # Factor of the polynomial hash by which pieces are found; any large odd number does.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+SLOT_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -104,15 +105,21 @@ class Lattices:
         self.chances = np.array([c for _, _, c in known])
         if len(np.unique(self.keys)) < len(self.keys):
             raise ValueError("two pieces have the same hash")
-        self.clear()
-
-    def clear(self) -> None:
+        # Where the keys with the same leading bits begin: most keys are alone there.
+        self.slots = np.searchsorted(self.keys, np.arange(1 << SLOT_BITS, dtype=np.uint64) << np.uint64(64 - SLOT_BITS)).astype(np.int32)
+        self.crowd = int(np.diff(self.slots, append=len(self.keys)).max())
         self.ends: dict[str, int] = {}
         self.nodes = 0
         self.until = np.empty((0, self.reach), np.float32)
         self.piece = np.empty((0, self.reach), np.int32)
         self.place = np.empty(0, np.int32)
 
+    def forget(self) -> None:
+        """Drop the words met last beyond KEPT_WORDS; frequent words are met first and stay."""
+        while len(self.ends) > KEPT_WORDS:
+            word, end = self.ends.popitem()
+            self.nodes = end + 1 - len(word)
+
     @staticmethod
     def _hash(points: np.ndarray) -> int:
         total = 0
@@ -144,27 +151,32 @@ class Lattices:
                 break
             power = np.multiply(power, FACTOR, dtype=np.uint64)
             hashed[inside] += (points[inside - size].astype(np.uint64) + np.uint64(1)) * power
-            at = np.minimum(np.searchsorted(self.keys, hashed[inside]), len(self.keys) - 1)
-            known = self.keys[at] == hashed[inside]
-            chance[inside[known], size], piece[inside[known], size] = self.chances[at[known]], self.ids[at[known]]
-
-        # forward[i + reach] is the chance of the text up to node i; a word starts with 1.
+            wanted, last_key = hashed[inside], len(self.keys) - 1
+            slot = self.slots[wanted >> np.uint64(64 - SLOT_BITS)]
+            for step in range(self.crowd):
+                at = np.minimum(slot + step, last_key)
+                known = self.keys[at] == wanted
+                rows, at = inside[known], at[known]
+                chance[rows, size], piece[rows, size] = self.chances[at], self.ids[at]
+
+        # Forward filtering, all words at a time: first characters, second characters, ...
         order = np.argsort(place, kind="stable")
         steps = np.searchsorted(place[order], np.arange(place.max() + 2))
-        forward = np.zeros(n)
+        paths, forward = chance[order], np.zeros(n)
         back = np.arange(1, self.reach + 1)
-        for step in range(len(steps) - 1):
-            here = order[steps[step] : steps[step + 1]]
-            reached = min(step + 1, self.reach)
-            before = forward[here[:, None] - back[:reached]]
-            if step < self.reach:
-                before[:, step] = 1.0
-            paths = chance[here, :reached] * before
-            chance[here, :reached] = np.cumsum(paths, axis=1)
-            chance[here, reached:] = chance[here, reached - 1, None]
-            forward[here] = chance[here, -1]
-        chance[chance >= forward[:, None]] = np.inf
-        chance /= forward[:, None]
+        for step, (low, high) in enumerate(zip(steps, steps[1:])):
+            here, reached = order[low:high], min(step + 1, self.reach)
+            own = paths[low:high]
+            inner = min(step, self.reach)  # longer pieces begin the word, where the chance is 1
+            if inner:
+                own[:, :inner] *= forward[here[:, None] - back[:inner]]
+            np.cumsum(own[:, :reached], axis=1, out=own[:, :reached])
+            forward[here] = own[:, reached - 1]
+            own /= own[:, reached - 1, None].copy()
+            own[:, reached:] = 1.0
+        share = np.empty((n, self.reach), np.float32)
+        share[order] = paths
+        share[share >= 1] = np.inf
 
         if self.nodes + n > len(self.until):
             room = 2 * (self.nodes + n) - len(self.until)
@@ -172,7 +184,7 @@ class Lattices:
                 np.concatenate([x, np.empty((room, *x.shape[1:]), x.dtype)]) for x in (self.until, self.piece, self.place)
             )
         own = slice(self.nodes, self.nodes + n)
-        self.until[own], self.piece[own], self.place[own] = chance, piece, place
+        self.until[own], self.piece[own], self.place[own] = share, piece, place
         self.ends.update(zip(words, (self.nodes + last - 1).tolist()))
         self.nodes += n
 
@@ -250,8 +262,7 @@ def encode(text: Column, key: Column, vocabulary: Vocabulary) -> Column:
                     ids.append(pieces.astype(np.int32))
                     lengths.append(np.diff(offsets))
                     low, size, part = i, 0, []
-                    if len(lattices.ends) > KEPT_WORDS:
-                        lattices.clear()
+                    lattices.forget()
             if not ids:
                 yield pa.array([], pa.list_(pa.int32()))
                 continue
