@@ -1,11 +1 @@
-"""Operators that prepare text corpora for training language models.
-
-Functions of this package that run inside tasks are sent to the executors with
-the job, so the package needs installing on the driver only.
-"""
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+"""Operators that prepare text corpora for training language models."""
