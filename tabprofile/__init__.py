@@ -11,3 +11,11 @@ functions, so Catalyst plans it and executors run it in whole-stage code.
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside tasks are sent along with the job, so the library
+# needs installing on the driver only.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

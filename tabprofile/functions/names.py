@@ -21,13 +21,13 @@ NAME_TOO_LONG = "Filename exceeds 255 characters"
 
 def base_name(path: Column) -> Column:
     """Text after the last '/', trailing slashes removed first; null stays null."""
-    return F.regexp_extract(path, r"([^/]*)/*$", 1)
+    return F.regexp_extract(path, r"([^/]*)/*\z", 1)
 
 
 def has_csv_extension(name: Column) -> Column:
     """True when the text from the last '.' is '.csv' in any case; a name whose
     only '.' is its first character has no extension."""
-    return name.rlike(r"(?is)^.+\.csv$")
+    return name.rlike(r"(?is)^.+\.csv\z")
 
 
 def name_and_type_error(name: Column, content_type: Column) -> Column:
@@ -50,3 +50,8 @@ def upload_error(name: Column, content_type: Column, size: Column, limit: int =
         size_error(size, limit),
         F.when(F.char_length(name) > MAX_NAME_CHARS, NAME_TOO_LONG),
     )
+
+
+def stored_name(key: str) -> Column:
+    """32 hex digits plus '.csv', derived from the input key so reruns reuse it."""
+    return F.concat(F.md5(F.concat(F.lit("upload:"), F.col(key).cast("string"))), F.lit(".csv"))

@@ -29,6 +29,16 @@ def missing_count_exprs(df: DataFrame) -> list[Column]:
     return [F.count_if(is_missing(f.name, f.dataType)) for f in df.schema.fields]
 
 
+def cell_counts(df: DataFrame) -> DataFrame:
+    """One row: ``rows``, ``columns`` and ``missing_cells``, without comparing rows."""
+    missing = [F.coalesce(m, F.lit(0)) for m in missing_count_exprs(df)]
+    return df.agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.lit(len(df.columns)).cast("bigint").alias("columns"),
+        sum(missing, F.lit(0)).cast("bigint").alias("missing_cells"),
+    )
+
+
 def _per_column(df: DataFrame, fields: dict[str, Column]) -> Column:
     """Array of one struct per column, with position and name first."""
     structs = []
@@ -117,7 +127,8 @@ def sketch_key(name: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return c.cast("bigint")
     if isinstance(dtype, (T.StringType, T.BinaryType)):
-        return c
+        # Sketches skip empty text, which is a value here.
+        return F.concat(F.lit("="), c if isinstance(dtype, T.StringType) else F.hex(c))
     if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
         return F.to_json(distinct_key(name, dtype))
     return distinct_key(name, dtype).cast("string")

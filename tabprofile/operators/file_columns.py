@@ -29,6 +29,9 @@ from tabprofile.sources.csv_text import (
 )
 
 NUMERIC_LABELS = ["int64", "uint64", "float64"]
+# How a boolean column with missing cells compares; its reported label is `object`.
+BOOL_WITH_MISSING = "bool, some missing"
+BOOLEANS = ["bool", BOOL_WITH_MISSING]
 
 
 def is_missing_cell(c: Column) -> Column:
@@ -53,7 +56,14 @@ def _all(cells: Column, pred) -> Column:
     return F.forall(cells, lambda c: F.coalesce(pred(c), F.lit(False)))
 
 
-def infer_type(cells: Column) -> Column:
+def label(kind: Column) -> Column:
+    """The reported type label of a column's kind."""
+    return F.when(kind == BOOL_WITH_MISSING, "object").otherwise(kind)
+
+
+def infer_kind(cells: Column) -> Column:
+    """How a column's cells are read and compared: its type label, except that
+    boolean columns with missing cells are told apart from other objects."""
     present = F.filter(cells, lambda c: ~is_missing_cell(c))
     any_missing = F.size(present) < F.size(cells)
     int64 = _all(present, lambda c: _as_integer(c).between(_big(INT64_MIN), _big(INT64_MAX)))
@@ -65,7 +75,7 @@ def infer_type(cells: Column) -> Column:
         .when(F.size(present) == 0, "float64")
         .when(int64, F.when(any_missing, "float64").otherwise("int64"))
         .when(uint64, "uint64")
-        .when(boolean, F.when(any_missing, "object").otherwise("bool"))
+        .when(boolean, F.when(any_missing, BOOL_WITH_MISSING).otherwise("bool"))
         .when(floating, "float64")
         .otherwise("object")
     )
@@ -77,7 +87,7 @@ def canonical_cell(dtype: Column, c: Column) -> Column:
         F.when(is_missing_cell(c), F.lit(None).cast("string"))
         .when(dtype.isin("int64", "uint64"), c.try_cast("decimal(20,0)").cast("string"))
         .when(dtype == "float64", (c.try_cast("double") + F.lit(0.0)).cast("string"))
-        .when(dtype == "bool", F.lower(c))
+        .when(dtype.isin(BOOLEANS), F.lower(c))
         .otherwise(c)
     )
 
@@ -95,7 +105,7 @@ def json_cell(dtype: Column, c: Column) -> Column:
         F.when(is_missing_cell(c), "null")
         .when(dtype.isin("int64", "uint64"), c.try_cast("decimal(20,0)").cast("string"))
         .when(dtype == "float64", F.when(F.abs(as_double) != F.lit(float("inf")), as_double.cast("string")).otherwise("null"))
-        .when(dtype == "bool", F.lower(c))
+        .when(dtype.isin(BOOLEANS), F.lower(c))
         .otherwise(quoted)
     )
 

@@ -66,9 +66,15 @@ def integrity(catalog: DataFrame, stored: DataFrame) -> DataFrame:
 def orphans(stored: DataFrame, catalog: DataFrame) -> DataFrame:
     """Stored files no entry refers to."""
     referenced = catalog.where(F.col("stored_filename").isNotNull()).select("stored_filename")
-    return stored.join(referenced, "stored_filename", "left_anti").select(
-        "stored_filename", "modified_at", F.octet_length("content").cast("bigint").alias("size_bytes")
-    )
+    files = stored.select("stored_filename", "modified_at", F.octet_length("content").cast("bigint").alias("size_bytes"))
+    return files.join(referenced, "stored_filename", "left_anti")
+
+
+def stale_profiles(stored: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Stored files changed after their latest finished profile."""
+    latest = profiles.groupBy("stored_filename").agg(F.max("profiled_at").alias("profiled_at"))
+    files = stored.select("stored_filename", "modified_at")
+    return files.join(latest, "stored_filename").where("profiled_at < modified_at").select("stored_filename", "modified_at", "profiled_at")
 
 
 def resolve(requests: DataFrame, catalog: DataFrame, stored: DataFrame) -> DataFrame:
@@ -105,6 +111,11 @@ def catalog_integrity(spark: SparkSession, root: str) -> DataFrame:
     return integrity(read_table(spark, root, "dataset_catalog"), read_table(spark, root, "stored_files"))
 
 
+def catalog_profile_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Stored files whose latest profile no longer describes them."""
+    return stale_profiles(read_table(spark, root, "stored_files"), read_table(spark, root, "file_profiles"))
+
+
 def orphan_stored_files(spark: SparkSession, root: str) -> DataFrame:
     return orphans(read_table(spark, root, "stored_files"), read_table(spark, root, "dataset_catalog"))
 

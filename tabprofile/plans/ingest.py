@@ -26,12 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tabprofile.functions import names as N
-from tabprofile.plans import stored_files as S
-from tabprofile.plans.uploads import admission
+from tabprofile.plans.uploads import accepted_uploads, admission
 
 CATALOG_SCHEMA = (
     "id bigint, original_filename string, stored_filename string, content_type string, "
-    "size_bytes bigint, load_error string"
+    "size_bytes bigint"
 )
 STORE_SCHEMA = "stored_filename string, modified_at timestamp, content binary"
 
@@ -43,9 +42,16 @@ TYPE_TOO_LONG = "content_type is too long"
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one if nothing was ever written there.
+
+    Any other reason why it can't be read is an error: taking a ledger for empty
+    would process its inputs again.
+    """
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -55,11 +61,6 @@ def _next_id(base_catalog: DataFrame, appended: DataFrame) -> int:
     return 0 if top is None else int(top)
 
 
-def stored_name(key: str) -> F.Column:
-    """32 hex digits plus '.csv', derived from the input key so reruns reuse it."""
-    return F.concat(F.md5(F.concat(F.lit("upload:"), F.col(key).cast("string"))), F.lit(".csv"))
-
-
 def ingest_uploads(
     uploads: DataFrame,
     base_catalog: DataFrame,
@@ -78,17 +79,12 @@ def ingest_uploads(
     base_id = _next_id(base_catalog, appended)
     first_key = todo.agg(F.min("upload_id")).collect()[0][0]
     if first_key is not None:
-        name = stored_name("upload_id")
+        name = N.stored_name("upload_id")
         known = appended.select("stored_filename", F.col("id").alias("_known_id"))
-        validation = S.validate(
-            todo.join(adm.where("accepted").select("upload_id"), "upload_id", "left_semi").select("upload_id", "content"),
-            key="upload_id",
-        ).select("upload_id", F.col("error").alias("load_error"))
         plan = (
             adm.withColumn("_name", F.when(F.col("accepted"), name))
             .join(known, F.col("_name") == F.col("stored_filename"), "left")
             .drop("stored_filename")
-            .join(validation, "upload_id", "left")
             .select(
                 "upload_id", "original_filename", "content_type", "size_bytes", "accepted", "error",
                 F.when(
@@ -96,7 +92,6 @@ def ingest_uploads(
                     F.coalesce("_known_id", F.lit(base_id) + (F.col("upload_id") - F.lit(first_key)) + 1),
                 ).alias("dataset_id"),
                 F.col("_name").alias("stored_filename"),
-                "load_error",
             )
         )
         clash = plan.where("accepted").join(base_store.select("stored_filename"), "stored_filename", "left_semi")
@@ -107,16 +102,17 @@ def ingest_uploads(
         accepted = pending.where("accepted")
 
         store = read_or_empty(spark, paths["store"], STORE_SCHEMA)
-        new_files = (
-            accepted.join(store.select("stored_filename"), "stored_filename", "left_anti")
-            .join(todo.select("upload_id", "content"), "upload_id")
-            .select("stored_filename", F.current_timestamp().alias("modified_at"), "content")
+        # A file's name follows from its upload, so contents are written where they are read.
+        written = store.select("stored_filename").join(accepted.select("stored_filename"), "stored_filename", "left_semi")
+        new_files = accepted_uploads(todo, limit).select(
+            N.stored_name("upload_id").alias("stored_filename"), F.current_timestamp().alias("modified_at"), "content"
         )
+        if written.limit(1).count():  # only after a run that stopped half-way
+            new_files = new_files.join(written, "stored_filename", "left_anti")
         new_files.write.mode("append").parquet(paths["store"])
 
         new_entries = accepted.join(appended.select("stored_filename"), "stored_filename", "left_anti").select(
-            F.col("dataset_id").alias("id"), "original_filename", "stored_filename", "content_type", "size_bytes",
-            "load_error",
+            F.col("dataset_id").alias("id"), "original_filename", "stored_filename", "content_type", "size_bytes"
         )
         new_entries.write.mode("append").parquet(paths["catalog"])
 
@@ -130,7 +126,7 @@ def ingest_uploads(
             "append"
         ).parquet(paths["outcomes"])
 
-    outcomes = spark.read.schema(INGEST_OUTCOME_SCHEMA).parquet(paths["outcomes"])
+    outcomes = read_or_empty(spark, paths["outcomes"], INGEST_OUTCOME_SCHEMA)
     return outcomes.join(uploads.select("upload_id"), "upload_id", "left_semi").select(*INGEST_COLUMNS)
 
 
@@ -140,7 +136,7 @@ INGEST_COLUMNS = [
 ]
 INGEST_OUTCOME_SCHEMA = (
     "upload_id bigint, original_filename string, content_type string, size_bytes bigint, accepted boolean, "
-    "error string, dataset_id bigint, stored_filename string, load_error string"
+    "error string, dataset_id bigint, stored_filename string"
 )
 
 REGISTER_OUTCOME_SCHEMA = (
@@ -186,12 +182,12 @@ def register_datasets(requests: DataFrame, base_catalog: DataFrame, area: str) -
         pending = spark.read.parquet(paths["pending"])
         pending.where("accepted").join(appended.select("request_id"), "request_id", "left_anti").select(
             F.col("dataset_id").alias("id"), "original_filename", F.lit(None).cast("string").alias("stored_filename"),
-            "content_type", "size_bytes", F.lit(None).cast("string").alias("load_error"), "request_id",
+            "content_type", "size_bytes", "request_id",
         ).write.mode("append").parquet(paths["catalog"])
         quarantined = read_or_empty(spark, paths["quarantine"], "request_id bigint")
         pending.where(~F.col("accepted")).join(quarantined, "request_id", "left_anti").write.mode("append").parquet(
             paths["quarantine"]
         )
         pending.write.mode("append").parquet(paths["outcomes"])
-    outcomes = spark.read.schema(REGISTER_OUTCOME_SCHEMA).parquet(paths["outcomes"])
+    outcomes = read_or_empty(spark, paths["outcomes"], REGISTER_OUTCOME_SCHEMA)
     return outcomes.join(requests.select("request_id"), "request_id", "left_semi")

@@ -117,7 +117,7 @@ def nan_to_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def completeness(spark: SparkSession, root: str) -> DataFrame:
-    return qops.completeness(dupops.table_counts(load(spark, root)))
+    return qops.completeness(colops.cell_counts(load(spark, root)))
 
 
 def quality_issues(spark: SparkSession, root: str) -> DataFrame:
@@ -150,3 +150,14 @@ def approx_quartiles(spark: SparkSession, root: str) -> DataFrame:
         F.col("q")[1].alias("median"),
         F.col("q")[2].alias("third_quartile"),
     )
+
+
+def profile_table(spark: SparkSession, root: str) -> DataFrame:
+    """The full nested profile of the export in one row; the preview shows its earliest rows."""
+    return TableProfiler(load(spark, root)).profile(["recorded_at", "customer_id", "order_count"])
+
+
+def weighted_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Column profile of grouped sales, as if every group were written out record by record."""
+    groups = read_table(spark, root, "sales_groups").where("occurrences > 0")
+    return TableProfiler(groups, weight="occurrences").column_profile()

@@ -30,15 +30,16 @@ def validate(files: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def _typed_column(cells: Column) -> Column:
-    return F.struct(cells.alias("cells"), fc.infer_type(cells).alias("data_type"))
+    return F.struct(cells.alias("cells"), fc.infer_kind(cells).alias("kind"))
 
 
 def _column_values(t: Column) -> Column:
-    cells, dtype = t["cells"], t["data_type"]
+    cells, dtype = t["cells"], t["kind"]
     numeric = dtype.isin(fc.NUMERIC_LABELS)
     present = F.filter(F.transform(cells, lambda c: fc.canonical_cell(dtype, c)), lambda x: x.isNotNull())
     return F.struct(
-        dtype.alias("data_type"),
+        fc.label(dtype).alias("data_type"),
+        dtype.alias("kind"),
         numeric.alias("is_numeric"),
         F.size(cells).cast("bigint").alias("cells"),
         F.size(F.filter(cells, fc.is_missing_cell)).cast("bigint").alias("missing_count"),
@@ -52,6 +53,7 @@ def _column_summary(header: Column, pos: Column, t: Column) -> Column:
         pos.cast("int").alias("column_position"),
         F.get(header, pos).alias("name"),
         t["data_type"].alias("data_type"),
+        t["kind"].alias("kind"),
         t["is_numeric"].alias("is_numeric"),
         t["cells"].alias("cells"),
         t["missing_count"].alias("missing_count"),
@@ -60,13 +62,41 @@ def _column_summary(header: Column, pos: Column, t: Column) -> Column:
     )
 
 
+def _sliced() -> Column:
+    """The cells of every column of a parsed file."""
+    rows, positions = F.col("rows"), F.sequence(F.lit(0), F.col("column_count") - 1)
+    return F.when(F.col("column_count") > 0, F.transform(positions, lambda j: fc.column_cells(rows, j)))
+
+
+def missing_cells(files: DataFrame, key: str = KEY) -> DataFrame:
+    """Cells and missing cells per file and column; nothing else is computed."""
+    parsed = parse_files(files.select(key, "content")).where("valid").select(key, "column_count", "rows")
+    sizes = lambda cells: F.struct(
+        F.size(cells).cast("bigint").alias("cells"),
+        F.size(F.filter(cells, fc.is_missing_cell)).cast("bigint").alias("missing_count"),
+    )
+    per_column = parsed.select(key, F.posexplode(_sliced()).alias("column_position", "_cells"))
+    return per_column.select(key, F.col("column_position").cast("int"), sizes(F.col("_cells")).alias("_s")).select(
+        key, "column_position", "_s.*"
+    )
+
+
+def column_types(files: DataFrame, key: str = KEY) -> DataFrame:
+    """Type label per file and column, and whether it gets numeric statistics."""
+    parsed = parse_files(files.select(key, "content")).where("valid").select(key, "column_count", "rows")
+    per_column = parsed.select(key, F.posexplode(_sliced()).alias("column_position", "_cells"))
+    kinds = per_column.select(key, F.col("column_position").cast("int"), fc.infer_kind(F.col("_cells")).alias("_kind"))
+    return kinds.select(
+        key, "column_position", fc.label(F.col("_kind")).alias("data_type"), F.col("_kind").isin(fc.NUMERIC_LABELS).alias("is_numeric")
+    )
+
+
 def profile_files(files: DataFrame, key: str = KEY) -> DataFrame:
     """Per readable file: ``header, rows, column_count, row_count, columns``
     (array of column summaries) and ``duplicate_row_count``."""
     parsed = parse_files(files.select(key, "content")).where("valid")
     rows = F.col("rows")
-    positions = F.sequence(F.lit(0), F.col("column_count") - 1)
-    sliced = F.when(F.col("column_count") > 0, F.transform(positions, lambda j: fc.column_cells(rows, j)))
+    sliced = _sliced()
     typed = staged(
         parsed,
         key,
@@ -84,7 +114,7 @@ def profile_files(files: DataFrame, key: str = KEY) -> DataFrame:
         "column_count",
         "row_count",
         "_typed",
-        F.transform("_typed", lambda t: t["data_type"]).alias("_types"),
+        F.transform("_typed", lambda t: t["kind"]).alias("_types"),
     )
     types = F.col("_types")
     canon_rows = F.transform(rows, lambda r: F.to_json(F.zip_with(types, r, fc.canonical_cell)))
@@ -174,7 +204,7 @@ def issues(files: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def _preview_records(profiled: DataFrame) -> Column:
-    types = F.transform(F.col("columns"), lambda s: s["data_type"])
+    types = F.transform(F.col("columns"), lambda s: s["kind"])
     names = F.col("header")
     positions = F.sequence(F.lit(0), F.col("column_count") - 1)
 
@@ -256,11 +286,11 @@ def csv_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_nulls(spark: SparkSession, root: str) -> DataFrame:
     """Missing cells (markers included) per column of each readable file."""
-    return column_summaries(_stored(spark, root)).select(KEY, "column_position", "cells", "missing_count")
+    return missing_cells(_stored(spark, root))
 
 
 def infer_types(spark: SparkSession, root: str) -> DataFrame:
-    return column_summaries(_stored(spark, root)).select(KEY, "column_position", "data_type", "is_numeric")
+    return column_types(_stored(spark, root))
 
 
 def stored_file_unique_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -380,13 +410,15 @@ def typed_cells(files: DataFrame, key: str = KEY) -> DataFrame:
     value in numeric columns and ``flag`` its truth value in boolean ones.
     """
     prof = profile_files(files, key)
-    per_record = prof.select(key, "columns", F.posexplode("rows").alias("_i", "_fields"))
+    records = F.when(F.size("rows") > 0, F.col("rows"))
+    # A file without data records keeps one row per column, without a row number.
+    per_record = prof.select(key, "columns", F.posexplode_outer(records).alias("_i", "_fields"))
     per_cell = per_record.select(
         key,
         (F.col("_i") + 1).cast("bigint").alias("row_number"),
         F.inline(F.transform("columns", lambda c: F.struct(
             c["column_position"].alias("column_position"), c["name"].alias("name"),
-            c["data_type"].alias("data_type"), F.get(F.col("_fields"), c["column_position"]).alias("_raw"),
+            c["data_type"].alias("data_type"), c["kind"].alias("_kind"), F.get(F.col("_fields"), c["column_position"]).alias("_raw"),
         ))),
     )
     raw, dtype = F.col("_raw"), F.col("data_type")
@@ -395,7 +427,7 @@ def typed_cells(files: DataFrame, key: str = KEY) -> DataFrame:
         key, "row_number", "column_position", "name", "data_type",
         F.when(~missing, raw).alias("text"),
         F.when(dtype.isin(fc.NUMERIC_LABELS), fc.numeric_cell(raw)).alias("number"),
-        F.when((dtype == "bool") & ~missing, F.lower(raw) == "true").alias("flag"),
+        F.when(F.col("_kind").isin(fc.BOOLEANS) & ~missing, F.lower(raw) == "true").alias("flag"),
     )
 
 
@@ -414,7 +446,8 @@ def typed_table(cells_df: DataFrame, stored_filename: str) -> DataFrame:
         .alias(c["name"])
         for c in cols
     ]
-    return one.groupBy("row_number").agg(*values) if values else one.select("row_number").distinct()
+    # Grouping keeps the columns; a file without data records has no row numbers.
+    return one.groupBy("row_number").agg(*values).where(F.col("row_number").isNotNull())
 
 
 def materialize_stored_files(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabprofile.functions import names as N
 from tabprofile.plans import stored_files as S
+from tabprofile.session import job_folder
 from tabprofile.sources.tables import read_table
 
 
@@ -29,6 +30,12 @@ def admission(uploads: DataFrame, limit: int = N.MAX_UPLOAD_BYTES) -> DataFrame:
     return staged.select("*", err.isNull().alias("accepted"), err.alias("error"))
 
 
+def accepted_uploads(uploads: DataFrame, limit: int = N.MAX_UPLOAD_BYTES) -> DataFrame:
+    """The uploads that pass every check, contents included."""
+    size = F.octet_length("content").cast("bigint")
+    return uploads.where(N.upload_error(N.base_name(F.col("filename")), F.col("content_type"), size, limit).isNull())
+
+
 def file_admission(spark: SparkSession, root: str) -> DataFrame:
     """Name, extension and content-type check of each upload."""
     up = read_table(spark, root, "uploads")
@@ -54,8 +61,12 @@ def upload_rejection_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upload_csv_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Readability of every accepted upload's content."""
-    up = read_table(spark, root, "uploads")
-    accepted = admission(up).where("accepted").select("upload_id")
-    files = up.join(accepted, "upload_id", "left_semi").select("upload_id", "content")
-    return S.validate(files, key="upload_id")
+    """Readability of every accepted upload's content.
+
+    The results are written beside the catalog, each with the stored name that
+    its catalog entry has, and returned from there.
+    """
+    path = f"{job_folder(spark, 'upload_csv_validation', root)}/readability"
+    checked = S.validate(accepted_uploads(read_table(spark, root, "uploads")).select("upload_id", "content"), key="upload_id")
+    checked.withColumn("stored_filename", N.stored_name("upload_id")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("upload_id", "valid", "error")

@@ -25,6 +25,9 @@ field is never closed or a data record is longer than the header.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +49,7 @@ FIELD_WITH_COMMA = "(" + FIELD + "),"
 QUOTED_AT_FIELD_START = r'(?:^|(?<=[,\r\n]))"[^"]*+(?:""[^"]*+)*+"'
 # A quote that still opens a field once complete quoted fields are removed.
 OPEN_QUOTE = r'(?:^|[,\r\n])"'
-BLANK_LINE = r"^[ \t]*$"
+BLANK_LINE = r"^[ \t]*\z"
 HAS_DATA = r"[^ \t\r\n]"
 
 # Cell texts read as missing values, exactly as written (case and spaces matter).
@@ -60,9 +63,9 @@ MISSING_MARKERS = [
 TRUE_WORDS = ["True", "TRUE", "true"]
 FALSE_WORDS = ["False", "FALSE", "false"]
 
-INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
-INFINITY = r"(?i)^[+-]?inf(?:inity)?$"
+INTEGER = r"^[+-]?[0-9]+\z"
+DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+INFINITY = r"(?i)^[+-]?inf(?:inity)?\z"
 INT64_MIN, INT64_MAX = -(2**63), 2**63 - 1
 UINT64_MAX = 2**64 - 1
 
@@ -94,41 +97,43 @@ def has_unclosed_quote(text: Column) -> Column:
     return F.regexp_replace(text, QUOTED_AT_FIELD_START, "Q").rlike(OPEN_QUOTE)
 
 
-def repaired_names(raw: Column) -> Column:
+def unique_names(names: list[str]) -> list[str]:
     """Header names made unique: empty ones become ``Unnamed: <position>`` and a
     name already given to an earlier column gets the first free ``.<k>`` suffix."""
-    def given(i):
-        name = F.get(raw, i)
-        return F.when(name == "", F.concat(F.lit("Unnamed: "), i.cast("string"))).otherwise(name)
-
-    def add(acc, i):
-        name = given(i)
-        free_k = F.array_min(
-            F.filter(
-                F.sequence(F.lit(1), F.size(acc) + 1),
-                lambda k: ~F.array_contains(acc, F.concat(name, F.lit("."), k.cast("string"))),
-            )
-        )
-        unique = F.when(~F.array_contains(acc, name), name).otherwise(
-            F.concat(name, F.lit("."), free_k.cast("string"))
-        )
-        return F.concat(acc, F.array(unique))
-
-    positions = F.sequence(F.lit(0), F.size(raw) - 1)
-    return F.when(F.size(raw) > 0, F.aggregate(positions, F.array().cast("array<string>"), add))
+    given, next_suffix = {}, {}
+    for i, name in enumerate(names):
+        name = name or f"Unnamed: {i}"
+        unique = name
+        if name in given:
+            k = next_suffix.get(name, 1)
+            while f"{name}.{k}" in given:
+                k += 1
+            next_suffix[name] = k + 1
+            unique = f"{name}.{k}"
+        given[unique] = None
+    return list(given)
+
+
+def repaired_names(raw: Column) -> Column:
+    """:func:`unique_names` of a header.  A header can hold millions of equal names,
+    which needs counters by name; no built-in expression keeps such a table."""
+    repair = unique_names
+
+    @F.arrow_udf("array<string>")
+    def apply(headers: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in headers:
+            yield pa.array([repair(h) if h is not None else None for h in batch.to_pylist()], pa.list_(pa.string()))
+
+    return apply(raw)
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Spread files over all cores when the input has fewer partitions.
+    """Deal files evenly to tasks.
 
-    Parsing is CPU-bound per file.  A small table of files can sit in one
-    Parquet row group and so in one task; only then are rows redistributed.
-    Large inputs already have many partitions and are left as they are.
+    Parsing takes far longer than moving the bytes, and many small files share
+    one Parquet row group, which a single task would read and parse alone.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores)
-    return files
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def parse_files(files: DataFrame, content: str = "content") -> DataFrame:
@@ -181,15 +186,16 @@ def parse_files(files: DataFrame, content: str = "content") -> DataFrame:
     )
     with_error = fields.select(*keep, "_header_raw", "_rows", error.alias("error"))
     ok = F.col("error").isNull()
-    return staged(
+    done = staged(
         with_error,
         *keep,
         ok.alias("valid"),
         "error",
-        F.when(ok, repaired_names(F.col("_header_raw"))).alias("header"),
+        F.when(ok, F.col("_header_raw")).alias("_header"),
         F.when(ok, F.size("_header_raw")).cast("int").alias("column_count"),
         F.when(ok, F.col("_rows")).alias("rows"),
     )
+    return done.select(*keep, "valid", "error", repaired_names(F.col("_header")).alias("header"), "column_count", "rows")
 
 
 def readable_files(files: DataFrame, content: str = "content") -> DataFrame:

@@ -29,14 +29,20 @@ from tabprofile.session import job_folder
 from tabprofile.sources.tables import read_table, table_path
 
 
-def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The table as a stream of appended rows (its files, in arrival order)."""
+def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The table as a stream of appended rows (its files, in arrival order).
+
+    A batch takes all files that have arrived, or at most ``files_per_batch``.
+    """
     schema = read_table(spark, root, name).schema
     path = table_path(root, name)
     # A file stream watches a folder or a glob; a glob naming exactly the
     # table's path also works when the table is a single file.
     pattern = path[:-1] + "[" + path[-1] + "]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(pattern)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(pattern)
 
 
 def run_until_caught_up(stream: DataFrame, handle, checkpoint: str) -> None:
@@ -50,14 +56,6 @@ def run_until_caught_up(stream: DataFrame, handle, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 # -- catalog jobs -----------------------------------------------------------
 
 
@@ -71,7 +69,7 @@ def ingest_uploads_stream(spark: SparkSession, root: str) -> DataFrame:
         ingest.ingest_uploads(batch, base_catalog, base_store, f"{area}/catalog_area")
 
     run_until_caught_up(stream_table(spark, root, "uploads"), handle, f"{area}/checkpoint")
-    outcomes = spark.read.parquet(f"{area}/catalog_area/outcomes")
+    outcomes = ingest.read_or_empty(spark, f"{area}/catalog_area/outcomes", ingest.INGEST_OUTCOME_SCHEMA)
     return outcomes.select(*ingest.INGEST_COLUMNS)
 
 
@@ -84,7 +82,7 @@ def register_datasets_stream(spark: SparkSession, root: str) -> DataFrame:
         ingest.register_datasets(batch, base_catalog, f"{area}/catalog_area")
 
     run_until_caught_up(stream_table(spark, root, "register_requests"), handle, f"{area}/checkpoint")
-    return spark.read.parquet(f"{area}/catalog_area/outcomes")
+    return ingest.read_or_empty(spark, f"{area}/catalog_area/outcomes", ingest.REGISTER_OUTCOME_SCHEMA)
 
 
 RESOLVED_SCHEMA = (
@@ -122,7 +120,7 @@ def _grouped_state(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         groups = dupops.row_groups(batch, COUNT)
         prev = f"{state}/batch={batch_id - 1}"
-        if batch_id > 0 and _exists(spark, prev):
+        if batch_id > 0:  # a state that can't be read stops the job; going on would lose its rows
             groups = dupops.merge_groups(spark.read.parquet(prev).unionByName(groups), COUNT)
         groups.write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
         summarize(spark, f"{state}/batch={batch_id}", f"{area}/results/batch={batch_id}", job)
@@ -134,7 +132,9 @@ def _grouped_state(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
 def _latest(spark: SparkSession, results: str) -> str | None:
     try:
         versions = spark.read.parquet(results).select(F.max("batch")).collect()[0][0]
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if versions is None else f"{results}/batch={versions}"
 

@@ -10,6 +10,7 @@ def spark():
     folder = tempfile.mkdtemp(prefix="tabprofile-tests-")
     session = (
         SparkSession.builder.master("local[4]")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
