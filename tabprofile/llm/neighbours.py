@@ -195,7 +195,7 @@ def search(index: Index, queries: DataFrame, k: int = 20) -> DataFrame:
     asked = queries.select(F.col(index.id).alias("query"), F.col(index.vector).cast("array<float>").alias("vector")).where(_usable(F.col("vector")))
     size = len(entry[0]["vector"]) if entry else 0
     asked = checkpointed(asked.where(F.size("vector") == size).dropDuplicates(["query"]))
-    starts = _entry_scores(np.array([r["node"] for r in entry], np.int64), np.array([r["vector"] for r in entry], np.float64).reshape(len(entry), -1))
+    starts = _entry_scores(np.array([r["node"] for r in entry], np.int64), np.array([r["vector"] for r in entry], np.float64).reshape(len(entry), size))
     spots = asked.mapInArrow(starts, "query long, other long, score double")
     # A query that is indexed itself also starts from its own node.
     own = asked.withColumn("other", F.xxhash64("vector")).join(nodes.select(F.col("node").alias("other")), "other")
