@@ -116,8 +116,14 @@ def quality_report(counts: DataFrame, *keys: str) -> DataFrame:
 
 
 def completeness(counts: DataFrame, *keys: str) -> DataFrame:
-    return quality_columns(counts, *keys).select(
-        *keys, "missing_cell_count", "completeness_percentage", "incomplete_percentage"
+    """Needs no count of duplicate rows."""
+    missing = F.col("missing_cells")
+    complete = completeness_pct(F.col("rows"), F.col("columns"), missing)
+    return counts.select(
+        *keys,
+        missing.alias("missing_cell_count"),
+        complete.alias("completeness_percentage"),
+        incomplete_pct(complete).alias("incomplete_percentage"),
     )
 
 

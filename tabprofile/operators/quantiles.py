@@ -124,6 +124,7 @@ def order_statistics(
             )
             .agg(
                 F.sum("_w").alias("cnt"),
+                F.count("*").alias("held"),
                 F.min("value").alias("vmin"),
                 F.max("value").alias("vmax"),
             )
@@ -136,7 +137,7 @@ def order_statistics(
             .where(F.col("bucket").isNotNull())
             .join(F.broadcast(tg_df), "iid")
             .where((F.col("cum_end") - F.col("cnt") <= F.col("rank")) & (F.col("rank") < F.col("cum_end")))
-            .select("iid", "rank", "cnt", "vmin", "vmax")
+            .select("iid", "rank", "held", "vmin", "vmax")
             .collect()
         )
         by_target = {(p["iid"], p["rank"]): p for p in picks}
@@ -147,7 +148,7 @@ def order_statistics(
                 raise RuntimeError(f"rank {r} of column {name!r} not located")
             if mode == "exact" or p["vmin"] == p["vmax"]:
                 resolved[(name, r)] = p["vmin"]
-            elif p["cnt"] <= exact_limit:
+            elif p["held"] <= exact_limit:  # rows, however much each of them weighs
                 nxt.append((name, r, p["vmin"], p["vmax"], "exact"))
             elif (p["vmin"], p["vmax"]) != (lo_v, hi_v):
                 nxt.append((name, r, p["vmin"], p["vmax"], "log"))

@@ -248,13 +248,13 @@ def nested_profiles(files: DataFrame, key: str = KEY) -> DataFrame:
             s["numeric_statistics"].alias("numeric_statistics"),
         ),
     )
-    body = profiled.select(
+    body = profiled.withColumn("preview", _preview_records(profiled)).select(
         key,
         "row_count",
         F.col("column_count").cast("bigint").alias("column_count"),
         "duplicate_row_count",
         F.coalesce(cols, F.array()).alias("columns"),
-        _preview_records(profiled).alias("preview"),
+        "preview",
     )
     return body.join(q, key)
 
