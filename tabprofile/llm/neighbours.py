@@ -6,13 +6,16 @@ nearest it has met, until hardly anyone meets somebody nearer.  Queries then wal
 the finished graph greedily: they look at the neighbours of the nearest vectors
 found so far until that brings nothing nearer.
 
-Equal vectors are one node of the graph, however many rows share them.
+Equal vectors are one node of the graph, however many rows share them.  While
+building and walking the graph, vectors travel as one byte a component; the
+nearest found are then compared exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +26,19 @@ from tabprofile.llm.columns import checkpointed
 
 DEGREE = 40
 # Neighbourhoods joined in one call, and vectors compared in one guess: both bound memory.
-TOGETHER, WINDOW = 256, 256
-GUESSES, MOST_ROUNDS = 4, 8
+TOGETHER, WINDOW = 256, 1024
+# Ways to guess who is near, and the links that each gives a vector.
+GUESSES, GUESSED, MOST_ROUNDS = 8, 16, 8
 # Building stops when a round renews less than this share of all links.
 SETTLED = 0.02
-# Nodes every query compares itself with first, and the nearest nodes it keeps in mind.
-ENTRIES, BEAM = 512, 96
+# Nodes every query compares itself with first, the nearest of them from which it
+# starts, and the nearest nodes it keeps in mind.
+ENTRIES, STARTS, BEAM = 512, 8, 96
 
 
 @dataclass(frozen=True)
 class Index:
-    """``nodes`` (node, vector, ids) and ``links`` (node, other) of a neighbour graph."""
+    """``nodes`` (node, vector, code, ids) and ``links`` (node, others) of a neighbour graph."""
 
     nodes: DataFrame
     links: DataFrame
@@ -47,33 +52,81 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
+def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def _coded(vector: Column) -> Column:
+    """A vector as bytes: its largest component's size, then every component in 127ths of that."""
+
+    @F.arrow_udf("binary")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            if not len(batch):
+                yield pa.array([], pa.binary())
+                continue
+            values = _matrix(batch)
+            size = np.abs(values).max(1, keepdims=True).astype(np.float32)
+            parts = np.rint(values / size * 127).astype(np.int8)
+            yield pa.array([row.tobytes() for row in np.hstack([size.view(np.int8), parts])], pa.binary())
+
+    return code(vector)
+
+
+def _decoded(codes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    data = np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(len(codes), -1)
+    size = np.ascontiguousarray(data[:, :4]).view(np.float32)
+    return data[:, 4:] * (size / np.float32(127))
+
+
 def _nearest(links: DataFrame, by: str, keep: int) -> DataFrame:
     """The ``keep`` best-scored rows of every ``by``; sorted out before the shuffle too."""
     best = Window.partitionBy(by).orderBy(F.desc("score"), "other")
     return links.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= keep).drop("rank")
 
 
-def _guess(direction: np.ndarray):
-    """Link vectors that lie close to each other along one direction."""
+def _entries(nodes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """A fixed, bounded draw of nodes and their vectors."""
+    drawn = nodes.orderBy(F.xxhash64("node", F.lit("entry"))).limit(ENTRIES).select("node", "vector").collect()
+    length = len(drawn[0]["vector"]) if drawn else 0
+    return np.array([r["node"] for r in drawn], np.int64), np.array([r["vector"] for r in drawn], np.float64).reshape(len(drawn), length)
+
+
+def _places(code: Column, sample: np.ndarray, count: int) -> Column:
+    """For every guess a number that is close for vectors on the same sides of random planes.
+
+    The planes halve the sample; there are enough of them to leave about
+    ``WINDOW`` vectors on the same sides of all.
+    """
+    planes = max(count // WINDOW, 1).bit_length()
+    normals = np.random.default_rng(0).standard_normal((sample.shape[1], GUESSES * planes)).astype(np.float32)
+    middle = np.median(sample @ normals, axis=0).astype(np.float32)
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("array<double>")
+    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            node, vectors = batch["node"].to_numpy(), _matrix(batch["vector"])
-            for low in range(0, len(node), WINDOW):
-                own, ids = vectors[low : low + WINDOW], node[low : low + WINDOW]
-                scores = own @ own.T
-                np.fill_diagonal(scores, -np.inf)
-                near = np.argsort(-scores, axis=1)[:, : min(DEGREE, len(ids) - 1)]
-                rows = np.repeat(np.arange(len(ids)), near.shape[1])
-                yield _links(ids[rows], ids[near.ravel()], scores[rows, near.ravel()])
+            if not len(batch):
+                yield pa.array([], pa.list_(pa.float64()))
+                continue
+            along = (_decoded(batch) @ normals - middle).reshape(len(batch), GUESSES, planes)
+            side = (along[:, :, 1:] > 0) @ (2.0 ** np.arange(planes - 1))
+            yield pa.array(list(side + 0.5 + np.arctan(along[:, :, 0]) / np.pi), pa.list_(pa.float64()))
+
+    return place(code)
 
-    return link
+
+def _guess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link the nearest of the vectors that lie next to each other."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, WINDOW):
+            part = batch.slice(low, WINDOW)
+            ids, own = part["node"].to_numpy(), _decoded(part["code"])
+            scores = own @ own.T
+            np.fill_diagonal(scores, -np.inf)
+            keep = min(GUESSED, len(ids) - 1)
+            near = np.argpartition(-scores, keep, axis=1)[:, :keep]
+            rows = np.repeat(np.arange(len(ids)), keep)
+            yield _links(ids[rows], ids[near.ravel()], scores[rows, near.ravel()])
 
 
 def _links(node: np.ndarray, other: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
@@ -81,22 +134,25 @@ def _links(node: np.ndarray, other: np.ndarray, score: np.ndarray) -> pa.RecordB
 
 
 def _introduce(members: pa.Table) -> pa.Table:
-    """Score the members of each neighbourhood with each other; keep what improves on their worst link."""
-    centre, node = members["centre"].to_numpy(), members["other"].to_numpy()
-    order = np.argsort(centre, kind="stable")
-    centre, node, worst = centre[order], node[order], members["worst"].to_numpy()[order]
-    vectors = _matrix(members["vector"])[order]
+    """Score the members of each neighbourhood with each other; keep what improves on their worst link.
+
+    Two members who were both there in the last round have met already.
+    """
+    order = np.argsort(members["centre"].to_numpy(), kind="stable")
+    centre, node, worst, new = (members[c].to_numpy()[order] for c in ("centre", "other", "worst", "new"))
+    vectors = _decoded(members["code"])[order]
+    names, number = np.unique(node, return_inverse=True)
     edges = np.flatnonzero(np.diff(centre, prepend=centre[0] - 1, append=centre[-1] + 1))
-    found = []
+    pairs, found = [], []
     for low, high in zip(edges, edges[1:]):
-        own = vectors[low:high]
+        own, fresh = vectors[low:high], new[low:high]
         scores = own @ own.T
         np.fill_diagonal(scores, -np.inf)
-        a, b = np.nonzero(scores > worst[low:high, None])
-        found.append((node[low + a], node[low + b], scores[a, b]))
-    a, b, score = (np.concatenate(x) for x in zip(*found))
-    _, once = np.unique(np.stack([a, b]), axis=1, return_index=True)
-    return pa.Table.from_batches([_links(a[once], b[once], score[once])])
+        a, b = np.nonzero((scores > worst[low:high, None]) & (fresh[:, None] | fresh))
+        pairs.append(number[low + a] * len(names) + number[low + b])
+        found.append(scores[a, b])
+    pair, once = np.unique(np.concatenate(pairs), return_index=True)
+    return pa.Table.from_batches([_links(names[pair // len(names)], names[pair % len(names)], np.concatenate(found)[once])])
 
 
 def build(table: DataFrame, id: str = "vec_id", vector: str = "embedding") -> Index:
@@ -114,52 +170,53 @@ def build(table: DataFrame, id: str = "vec_id", vector: str = "embedding") -> In
         usable.where(F.size("vector") == length).distinct()
         .withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= DEGREE + 1)
     )
-    nodes = checkpointed(
-        firsts.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")).select(F.xxhash64("vector").alias("node"), "vector", "ids")
-    )
+    merged = firsts.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    nodes = checkpointed(merged.select(F.xxhash64("vector").alias("node"), "vector", _coded(F.col("vector")).alias("code"), "ids"))
     count = nodes.count()
-    vectors = nodes.select("node", "vector")
-
-    links = None
-    directions = np.random.default_rng(0).standard_normal((GUESSES, max(length, 1)))
-    for direction in directions:
-        along = F.aggregate(F.zip_with("vector", F.array(*[F.lit(float(x)) for x in direction]), lambda x, y: x * y), F.lit(0.0), lambda a, x: a + x)
-        placed = vectors.withColumn("along", along).repartitionByRange("along").sortWithinPartitions("along").select("node", "vector")
-        guessed = placed.mapInArrow(_guess(direction), "node long, other long, score float")
-        links = guessed if links is None else links.unionByName(guessed)
-    links = checkpointed(_nearest(links.dropDuplicates(["node", "other"]), "node", DEGREE))
-
-    groups = count // TOGETHER + 1
+    if not count:
+        return Index(nodes, nodes.select("node", F.array("node").alias("others")), id, vector)
+
+    placed = checkpointed(nodes.select("node", "code", _places(F.col("code"), _entries(nodes)[1], count).alias("places")))
+    guesses = []
+    for i in range(GUESSES):
+        along = placed.select("node", "code", F.col("places")[i].alias("along"))
+        in_order = along.repartitionByRange("along").sortWithinPartitions("along").select("node", "code")
+        guesses.append(in_order.mapInArrow(_guess, "node long, other long, score float"))
+    links = checkpointed(_nearest(reduce(DataFrame.unionByName, guesses).dropDuplicates(["node", "other"]), "node", DEGREE).withColumn("new", F.lit(True)))
+
+    codes, groups = nodes.select("node", "code"), count // TOGETHER + 1
     for _ in range(MOST_ROUNDS):
         worst = links.groupBy("node").agg(F.when(F.count("*") >= DEGREE, F.min("score")).otherwise(float("-inf")).cast("float").alias("worst"))
-        known = vectors.join(worst, "node", "left").select(F.col("node").alias("other"), "vector", F.coalesce("worst", F.lit(float("-inf")).cast("float")).alias("worst"))
-        met = _both_ways(links).select(F.col("node").alias("centre"), "other").join(known, "other")
-        new = met.groupBy(F.pmod(F.xxhash64("centre"), F.lit(groups)).alias("group")).applyInArrow(_introduce, "node long, other long, score float")
-        fresh = new.dropDuplicates(["node", "other"]).join(links.select("node", "other"), ["node", "other"], "left_anti").withColumn("new", F.lit(1))
-        merged = checkpointed(_nearest(links.withColumn("new", F.lit(0)).unionByName(fresh), "node", DEGREE))
-        renewed = merged.agg(F.sum("new")).first()[0] or 0
-        links = merged.drop("new")
-        if renewed <= SETTLED * count * DEGREE:
+        known = codes.join(worst, "node", "left").select(F.col("node").alias("other"), "code", F.coalesce("worst", F.lit(float("-inf")).cast("float")).alias("worst"))
+        met = _both_ways(links).select(F.col("node").alias("centre"), "other", "new").join(known, "other")
+        found = met.groupBy(F.pmod(F.xxhash64("centre"), F.lit(groups)).alias("group")).applyInArrow(_introduce, "node long, other long, score float")
+        # A link that was there before is not new, however often it is found again.
+        both = links.withColumn("new", F.lit(False)).unionByName(found.withColumn("new", F.lit(True)))
+        once = both.groupBy("node", "other").agg(F.max("score").alias("score"), F.min("new").alias("new"))
+        links = checkpointed(_nearest(once, "node", DEGREE))
+        if links.where("new").count() <= SETTLED * count * DEGREE:
             break
-    return Index(nodes, checkpointed(_both_ways(links).select("node", "other")), id, vector)
+    return Index(nodes, checkpointed(_both_ways(links).groupBy("node").agg(F.collect_list("other").alias("others"))), id, vector)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
     """Links and the best of those that lead back; a popular node keeps its nearest."""
-    back = links.select(F.col("other").alias("node"), F.col("node").alias("other"), "score")
-    return links.unionByName(_nearest(back, "node", DEGREE)).dropDuplicates(["node", "other"])
+    back = links.select(F.col("other").alias("node"), F.col("node").alias("other"), "score", "new")
+    return links.unionByName(_nearest(back, "node", DEGREE)).groupBy("node", "other").agg(F.max("new").alias("new"))
 
 
 def _inner(a: Column, b: Column) -> Column:
     """Inner product in double precision."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda total, x: total + x)
+
+
+def _roughly(a: Column, b: Column) -> Column:
+    """Inner product of coded vectors."""
 
-    @F.arrow_udf("double")
+    @F.arrow_udf("float")
     def product(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for x, y in batches:
-            if len(x):
-                yield pa.array(np.einsum("ij,ij->i", _matrix(x).astype(np.float64), _matrix(y).astype(np.float64)))
-            else:
-                yield pa.array([], pa.float64())
+            yield pa.array(np.einsum("ij,ij->i", _decoded(x), _decoded(y)) if len(x) else [], pa.float32())
 
     return product(a, b)
 
@@ -172,11 +229,9 @@ def _entry_scores(node: np.ndarray, entries: np.ndarray):
             if not batch.num_rows:
                 continue
             scores = _matrix(batch["vector"]).astype(np.float64) @ entries.T
-            near = np.argsort(-scores, axis=1)[:, :BEAM]
+            near = np.argsort(-scores, axis=1)[:, :STARTS]
             rows = np.repeat(np.arange(batch.num_rows), near.shape[1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(batch["query"].to_numpy()[rows]), pa.array(node[near.ravel()]), pa.array(scores[rows, near.ravel()])], ["query", "other", "score"]
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(batch["query"].to_numpy()[rows]), pa.array(node[near.ravel()])], ["query", "other"])
 
     return score
 
@@ -191,24 +246,28 @@ def search(index: Index, queries: DataFrame, k: int = 20) -> DataFrame:
     if k > DEGREE:
         raise ValueError(f"k must be at most {DEGREE}")
     nodes = index.nodes
-    entry = nodes.orderBy(F.xxhash64("node", F.lit("entry"))).limit(ENTRIES).select("node", "vector").collect()
+    entry, entries = _entries(nodes)
     asked = queries.select(F.col(index.id).alias("query"), F.col(index.vector).cast("array<float>").alias("vector")).where(_usable(F.col("vector")))
-    size = len(entry[0]["vector"]) if entry else 0
-    asked = checkpointed(asked.where(F.size("vector") == size).dropDuplicates(["query"]))
-    starts = _entry_scores(np.array([r["node"] for r in entry], np.int64), np.array([r["vector"] for r in entry], np.float64).reshape(len(entry), size))
-    spots = asked.mapInArrow(starts, "query long, other long, score double")
+    asked = asked.where(F.size("vector") == entries.shape[1] if len(entry) else F.lit(False)).dropDuplicates(["query"])
+    asked = checkpointed(asked.withColumn("asked", _coded(F.col("vector"))))
+    codes, wanted = nodes.select(F.col("node").alias("other"), "code"), asked.select("query", "asked")
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        met = pairs.join(codes, "other").join(wanted, "query")
+        return met.select("query", "other", _roughly(F.col("asked"), F.col("code")).alias("score"), F.lit(True).alias("open"))
+
     # A query that is indexed itself also starts from its own node.
-    own = asked.withColumn("other", F.xxhash64("vector")).join(nodes.select(F.col("node").alias("other")), "other")
-    spots = spots.unionByName(own.select("query", "other", _inner(F.col("vector"), F.col("vector")).alias("score")))
-    beam = checkpointed(_nearest(spots.dropDuplicates(["query", "other"]), "query", BEAM).withColumn("open", F.lit(True)))
-    vectors = nodes.select(F.col("node").alias("other"), F.col("vector").alias("there"))
+    own = asked.select("query", F.xxhash64("vector").alias("other"))
+    starts = asked.select("query", "vector").mapInArrow(_entry_scores(entry, entries), "query long, other long")
+    beam = checkpointed(scored(starts.unionByName(own).distinct()))
     while beam.where("open").limit(1).count():
-        seen = beam.where("open").select("query", F.col("other").alias("node")).join(index.links, "node").select("query", "other").distinct()
-        fresh = seen.join(beam.select("query", "other"), ["query", "other"], "left_anti").join(vectors, "other").join(asked, "query")
-        scored = fresh.select("query", "other", _inner(F.col("vector"), F.col("there")).alias("score"), F.lit(True).alias("open"))
-        beam = checkpointed(_nearest(beam.withColumn("open", F.lit(False)).unionByName(scored), "query", BEAM))
+        seen = beam.where("open").select("query", F.col("other").alias("node")).join(index.links, "node").select("query", F.explode("others").alias("other")).distinct()
+        fresh = scored(seen.join(beam.select("query", "other"), ["query", "other"], "left_anti"))
+        beam = checkpointed(_nearest(beam.withColumn("open", F.lit(False)).unionByName(fresh), "query", BEAM))
 
-    rows = beam.join(nodes.select(F.col("node").alias("other"), "ids"), "other").select("query", "score", F.explode("ids").alias("other"))
+    there = nodes.select(F.col("node").alias("other"), F.col("vector").alias("there"), "ids")
+    exact = beam.select("query", "other").join(there, "other").join(asked.select("query", "vector"), "query")
+    rows = exact.select("query", _inner(F.col("vector"), F.col("there")).alias("score"), F.explode("ids").alias("other"))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "other")
     ranked = rows.where(F.col("other") != F.col("query")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select(F.col("query").alias("query_id"), "rank", F.col("other").alias(index.id), "score")
