@@ -15,6 +15,7 @@ from tabprofile.llm.columns import checkpointed, free_name
 # Up to this many boilerplate lines (8 bytes each) over all sites are sent to every
 # executor; beyond it, pages are joined to them by site.
 BROADCAST_LINES = 2_000_000
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def _lines(text: Column) -> Column:
@@ -23,7 +24,7 @@ def _lines(text: Column) -> Column:
 
 def _line_key(line: Column) -> Column:
     """What lines are compared by: a hash of the line without outer white space; null for blank lines."""
-    bare = F.regexp_replace(line, r"^\s+|\s+$", "")
+    bare = F.btrim(line, F.lit(WHITE_SPACE))
     return F.when(bare != "", F.xxhash64(bare))
 
 
@@ -32,19 +33,33 @@ def _line_keys(text: Column) -> Column:
 
 
 def boilerplate(pages: DataFrame, site: str, text: str, ratio: float, min_pages: int) -> DataFrame:
-    """The boilerplate lines of each site: ``site, lines`` (an array of line keys).
+    """The boilerplate lines of each site: ``site, least, lines, copies``.
 
-    A site's array is short however large the site is: if its pages have ``m``
-    different lines on average, at most ``m / ratio`` lines can exceed the ratio.
+    ``lines`` has the key of each line and how many pages contain it, ``least`` is
+    the number of pages from which a line is boilerplate, and ``copies`` maps the
+    hash of each text that is itself on so many pages to their number.
+
+    A site's row is short however large the site is: if its pages have ``m``
+    different lines on average, at most ``m / ratio`` lines can exceed the ratio,
+    and at most ``1 / ratio`` texts.
     """
     own = pages.select(
         F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
+        F.xxhash64(F.col(text)).alias("page"),
         F.array_compact(F.array_distinct(_line_keys(F.coalesce(F.col(text), F.lit(""))))).alias("lines"),
     )
-    totals = own.groupBy("site").agg(F.count("*").alias("site_pages"))
-    counts = own.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("pages"))
-    common = counts.where(F.col("pages") >= min_pages).join(totals, "site").where(F.col("pages") > ratio * F.col("site_pages"))
-    return common.groupBy("site").agg(F.collect_list("line").alias("lines"))
+    least = F.greatest(F.floor(F.lit(ratio) * F.count("*")) + 1, F.lit(min_pages))
+    totals = own.groupBy("site").agg(least.alias("least"))
+
+    def frequent(values: DataFrame, value: str) -> DataFrame:
+        counts = values.groupBy("site", value).agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+        return counts.join(totals, "site").where(F.col("pages") >= F.col("least"))
+
+    lines = frequent(own.select("site", F.explode("lines").alias("line")), "line")
+    copies = frequent(own.select("site", "page"), "page")
+    return lines.groupBy("site", "least").agg(F.collect_list(F.struct("line", "pages")).alias("lines")).join(
+        copies.groupBy("site").agg(F.map_from_entries(F.collect_list(F.struct("page", "pages"))).alias("copies")), "site", "left"
+    )
 
 
 def drop_boilerplate(
@@ -55,24 +70,27 @@ def drop_boilerplate(
 
     A line goes when more than ``ratio`` of its site's pages, and at least
     ``min_pages`` of them, contain it; repeats within a page count once.  Blank
-    lines stay.  A page that would lose more than half of its lines is a copy of
-    other pages rather than a page with a menu, so it stays as it is and is left
-    to duplicate detection.  Null texts stay null, null sites count as one site
-    (together with the empty name), and repeated rows count as pages of their own.
+    lines stay.  Where one whole text is on so many pages, its lines recur because
+    the page was copied: from those pages only lines go that are as common on the
+    site's other pages, and the rest is left to duplicate detection.  Null texts
+    stay null, null sites count as one site (together with the empty name), and
+    repeated rows count as pages of their own.
     """
-    key, lines, mine, gone = (free_name(pages, n) for n in ("site_key", "site_lines", "page_lines", "lines_dropped"))
-    common = checkpointed(boilerplate(pages, site, text, ratio, min_pages)).select(F.col("site").alias(key), F.col("lines").alias(lines))
-    if (common.agg(F.sum(F.size(lines))).first()[0] or 0) <= BROADCAST_LINES:
+    key, known, mine, gone = (free_name(pages, n) for n in ("site_key", "site_lines", "page_lines", "lines_dropped"))
+    common = checkpointed(boilerplate(pages, site, text, ratio, min_pages)).select(
+        F.col("site").alias(key), F.struct("least", "lines", "copies").alias(known)
+    )
+    if (common.agg(F.sum(F.size(f"{known}.lines"))).first()[0] or 0) <= BROADCAST_LINES:
         common = F.broadcast(common)
     joined = pages.withColumn(key, F.coalesce(F.col(site).cast("string"), F.lit(""))).join(common, key, "left")
+    copies = F.col(f"{known}.copies")[F.xxhash64(F.col(text))]
+    elsewhere = F.filter(f"{known}.lines", lambda x: x["pages"] - copies >= F.col(f"{known}.least"))
+    lines = F.when(copies.isNull(), F.col(f"{known}.lines")).otherwise(elsewhere)["line"]
     # The few common lines that this page has; most pages have none and skip the rest.
-    hit = F.array_intersect(_line_keys(F.col(text)), F.coalesce(F.col(lines), F.array().cast("array<bigint>")))
-    found = joined.withColumn(mine, hit).drop(key, lines)
+    hit = F.array_intersect(_line_keys(F.col(text)), F.coalesce(lines, F.array().cast("array<bigint>")))
+    found = joined.withColumn(mine, hit).drop(key, known)
     is_common = lambda line: F.coalesce(F.array_contains(F.col(mine), _line_key(line)), F.lit(False))
     dropped = F.size(F.filter(_lines(F.col(text)), is_common))
-    written = F.size(F.filter(_lines(F.col(text)), lambda line: _line_key(line).isNotNull()))
-    counted = found.withColumn(
-        gone, F.when(F.size(mine) > 0, F.when(2 * dropped <= written, dropped)).otherwise(0)
-    ).withColumn(gone, F.coalesce(F.col(gone), F.lit(0)))
+    counted = found.withColumn(gone, F.when(F.size(mine) > 0, dropped).otherwise(0))
     cleaned = F.array_join(F.filter(_lines(F.col(text)), lambda line: ~is_common(line)), "\n")
     return counted.withColumn(text, F.when(F.col(gone) > 0, cleaned).otherwise(F.col(text))).drop(mine), gone

@@ -64,10 +64,20 @@ def test_boilerplate_lines_go(spark):
     got = {r["doc_id"]: (r["text"], r[dropped]) for r in out.collect()}
     assert got[3] == ("own line 3\n\nmore 3", 1)
     assert got[50] == ("copied one\ncopied two\ncopied three", 0)  # a copied page, not a menu
-    assert got[90] == ("Menu\nonly here", 0) and got[91] == (None, 0) and got[92] == ("", 0) and got[93] == ("Menu", 0)
+    assert got[90] == ("Menu\nonly here", 0) and got[91] == (None, 0) and got[92] == ("", 0) and got[93] == ("", 1)
     assert out.columns[:4] == table.columns
 
 
+def test_boilerplate_goes_from_pages_that_are_mostly_boilerplate(spark):
+    pages = [(i, "s", f"Menu\nown line {i}\nmore {i}\n Footer ") for i in range(20)]
+    pages += [(30, "s", "Menu\nthe only own line\nFooter"), (31, "s", "Menu\nFooter")]
+    pages += [(50 + i, "s", "Menu\ncopied one\ncopied two") for i in range(8)]
+    out, dropped = line_dedup.drop_boilerplate(spark.createDataFrame(pages, "doc_id long, source string, text string"), ratio=0.2)
+    got = {r["doc_id"]: (r["text"], r[dropped]) for r in out.collect()}
+    assert got[3] == ("own line 3\nmore 3", 2) and got[30] == ("the only own line", 2) and got[31] == ("", 2)
+    assert got[50] == ("copied one\ncopied two", 1)
+
+
 def _plain_fingerprint(text):
     words = WORDS.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
     runs = [words[i : i + 3] for i in range(len(words) - 2)] or ([words] if words else [])
