@@ -1,15 +1,18 @@
-"""Find licence notices with a trained paragraph classifier.
-
-A multinomial logistic regression over word pairs is trained on notices written
-in the usual phrasings for every licence family, against ordinary paragraphs of
-the corpus.  Its weights are sparse, so the corpus is scored by joining its word
-pairs to a small table; paragraphs without any such pair drop out there.  The
-score a paragraph must reach is calibrated on ordinary paragraphs kept aside, and
-a prediction stands only if the paragraph also resembles a notice of its family.
+"""Find licence notices by their likeness to usual wordings and a trained classifier.
+
+Single lines and paragraphs of several lines are compared with the titles, file
+headers, identifiers, short licences and one-line notices of every licence family.
+A multinomial logistic regression over word pairs, trained on these wordings
+against ordinary lines of the corpus, then names the family of each passage that
+is alike.  It reads only the pairs that passage and wordings share, so that a
+notice counts the same within a long text as on its own.  The score that it must
+reach is calibrated on ordinary lines kept aside.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from itertools import product
 
 from pyspark.ml.classification import LogisticRegression
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tabprofile.functions.staging import staged
 from tabprofile.llm.columns import checkpointed, unit_hash
+from tabprofile.llm.licence_texts import IDENTIFIERS, TEXTS, TITLES
 
 UNKNOWN = "unknown"
 
@@ -47,35 +51,96 @@ OPENINGS = [
 ENDINGS = ["", "See the LICENSE file for details", "All other rights reserved"]
 
 
-def word_pairs(text: Column) -> Column:
-    """Neighbouring words, lower-cased; words are runs of letters and digits."""
-    found = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-    return F.zip_with(F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(0))), F.slice(found, 2, F.greatest(F.size(found) - 1, F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b))
+def _words(text: Column) -> Column:
+    """Lower-cased runs of letters and digits."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+
+
+def _pairs(words: Column) -> Column:
+    """Neighbouring words."""
+    n = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), lambda a, b: F.concat(a, F.lit(" "), b))
 
 
 def notices(spark: SparkSession) -> DataFrame:
-    """The training notices: ``notice, family, pairs``."""
-    rows = [(" ".join((o, name, e)).strip(), family) for family, names in NAMES.items() for o, name, e in product(OPENINGS, names, ENDINGS)]
-    table = spark.createDataFrame(rows, "text string, family string")
-    return table.select(F.xxhash64("text").alias("notice"), "family", word_pairs(F.col("text")).alias("pairs"))
+    """The known wordings: ``family, whole, pairs``.
+
+    A passage must be nothing but a title to be like it (``whole``); other wordings
+    may have text around them.
+    """
+    rows = [(" ".join((o, name, e)).strip(), family, False) for family, names in NAMES.items() for o, name, e in product(OPENINGS, names, ENDINGS)]
+    rows += [(title, family, True) for family, titles in TITLES.items() for title in titles]
+    rows += [(f"SPDX-License-Identifier: {name}", family, False) for family, names in IDENTIFIERS.items() for name in names]
+    rows += [(text, family, False) for family, texts in TEXTS.items() for text in texts]
+    table = spark.createDataFrame(rows, "text string, family string, whole boolean")
+    return staged(table, "family", "whole", _words(F.col("text")).alias("words")).select("family", "whole", _pairs(F.col("words")).alias("pairs"))
+
+
+def _marks(notice: DataFrame, likeness: float) -> DataFrame:
+    """``pair, family, whole, template``: the pairs of which a passage must have one to be like a wording.
+
+    Whoever has the share ``likeness`` of ``n`` pairs has at least one of any
+    ``n - likeness * n + 1`` of them.  Those shared by the fewest families are taken.
+    """
+    templates = {(r["family"], r["whole"], tuple(sorted(set(r["pairs"])))) for r in notice.collect()}
+    users = defaultdict(set)
+    for family, _, pairs in templates:
+        for pair in pairs:
+            users[pair].add(family)
+    rows = []
+    for family, whole, pairs in sorted(templates):
+        rarest = sorted(pairs, key=lambda p: (len(users[p]), -len(p), p))
+        rows += [(p, family, whole, list(pairs)) for p in rarest[: len(pairs) - math.ceil(likeness * len(pairs) - 1e-9) + 1]]
+    return notice.sparkSession.createDataFrame(rows, "pair string, family string, whole boolean, template array<string>")
+
+
+def passages(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Every line, and every run of several lines with words: ``key, paragraph, lines, text``."""
+    split = staged(docs.where(F.col(text).isNotNull()), F.col(key).alias("key"), F.split(F.col(text), "\n").alias("all"))
+    known = staged(split, "key", "all", F.transform("all", lambda x: x.rlike(r"[\p{L}\p{N}]")).alias("worded"))
+    worded = lambda i: F.coalesce(F.get("worded", i), F.lit(False))
+    at = F.sequence(F.lit(0), F.size("all") - 1)
+    starts = F.filter(at, lambda i: worded(i) & ~worded(i - 1))
+    ends = F.filter(at, lambda i: worded(i) & ~worded(i + 1))
+    runs = staged(known, "key", "all", F.filter(F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("a"), (b - a + 1).alias("n"))), lambda r: r["n"] > 1).alias("runs"))
+    passage = lambda at, n, x: F.struct(at.alias("paragraph"), n.alias("lines"), x.alias("text"))
+    return runs.select(
+        "key",
+        F.inline(
+            F.concat(
+                F.transform("all", lambda x, i: passage(i, F.lit(1), x)),
+                F.transform("runs", lambda r: passage(r["a"], r["n"], F.array_join(F.slice("all", r["a"] + 1, r["n"]), "\n"))),
+            )
+        ),
+    )
 
 
-def _known_pairs(notice: DataFrame) -> list[str]:
-    """Every word pair of the training notices: some hundred, however large the corpus."""
-    return sorted(r["pair"] for r in notice.select(F.explode("pairs").alias("pair")).distinct().collect())
+def _with_pairs(found: DataFrame, pairs: list[str]) -> DataFrame:
+    """``found`` with ``n``, the number of its word pairs, and ``pairs``, which of the given ones it has."""
+    read = staged(found, *found.columns, _words(F.col("text")).alias("words"))
+    known = F.array_distinct(F.filter(_pairs(F.col("words")), lambda p: p.isin(pairs)))
+    return staged(read, *found.columns, (F.size("words") - 1).alias("n"), known.alias("pairs"))
 
 
-def paragraphs(docs: DataFrame, pairs: list[str], key: str, text: str) -> DataFrame:
-    """Paragraphs (lines) with at least one of the given word pairs, and which they have."""
-    lines = docs.select(F.col(key).alias("key"), F.posexplode(F.split(F.col(text), "\n")).alias("paragraph", "text"))
-    return staged(lines, "key", "paragraph", "text", F.array_distinct(F.filter(word_pairs(F.col("text")), lambda p: p.isin(pairs))).alias("pairs")).where(
-        F.size("pairs") > 0
+def _alike(found: DataFrame, marks: DataFrame, likeness: float) -> DataFrame:
+    """The passages that are like a known wording: ``key, paragraph, lines, text, likenesses, pairs``.
+
+    ``likenesses`` has the best one for each family, and ``pairs`` are those shared with the wordings.
+    """
+    telling = sorted(r["pair"] for r in marks.select("pair").distinct().collect())
+    marked = found.withColumn("pair", F.explode(F.filter("pairs", lambda p: p.isin(telling)))).join(F.broadcast(marks), "pair")
+    compared = staged(marked, "key", "paragraph", "lines", "text", "family", "whole", "template", "n", F.array_intersect("template", "pairs").alias("shared"))
+    size = F.when(F.col("whole"), F.greatest(F.size("template"), F.col("n"))).otherwise(F.size("template"))
+    like = compared.withColumn("likeness", F.size("shared") / size).where(F.col("likeness") >= likeness)
+    return like.groupBy("key", "paragraph", "lines", "text").agg(
+        F.array(*[F.max(F.when(F.col("family") == f, F.col("likeness"))) for f in NAMES]).alias("likenesses"),
+        F.array_distinct(F.flatten(F.collect_set("shared"))).alias("pairs"),
     )
 
 
 def _scored(found: DataFrame, weights: DataFrame, families: list[str], intercepts: list[float]) -> DataFrame:
-    """The likeliest licence of every paragraph: ``key, paragraph, text, family, probability``."""
-    same = ["key", "paragraph", "text"]
+    """The likeliest licence of every passage in place of its ``pairs``: ``family, probability``."""
+    same = [c for c in found.columns if c != "pairs"]
     hits = found.select(*same, F.explode("pairs").alias("pair")).dropDuplicates([*same, "pair"]).join(F.broadcast(weights), "pair")
     sums = hits.groupBy(*same).agg(F.array(*[F.sum(F.col("weights")[i]) + b for i, b in enumerate(intercepts)]).alias("logits"))
     top = F.array_max("logits")
@@ -96,24 +161,26 @@ def scan(
 ) -> DataFrame:
     """Licence notices as rows ``key, paragraph, licence, probability, likeness, text``.
 
-    ``paragraph`` counts lines from 0.  The classifier learns what is not a licence
-    from about ``ordinary_documents`` documents drawn by hash; as many others set
-    the probability that no more than ``false_alarms`` of ordinary paragraphs reach.
-    ``likeness`` is the share of a training notice's word pairs that the paragraph
-    must contain.  Null and empty texts give no rows; repeated rows are one paragraph.
+    ``paragraph`` is the first line of ``text``, from 0.  A notice of several lines is
+    one row with all lines from the blank line before it to the next one, unless one
+    of them names the same licence by itself.  The classifier learns what is not a licence from
+    about ``ordinary_documents`` documents drawn by hash; as many others set the
+    probability that no more than ``false_alarms`` of ordinary lines reach.
+    ``likeness`` is the share of a known wording's word pairs that a notice must
+    contain.  Null and empty texts give no rows; repeated rows are one notice.
     """
     spark = docs.sparkSession
-    notice = notices(spark)
-    pairs = _known_pairs(notice)
+    notice = checkpointed(notices(spark))
+    pairs = sorted(r["pair"] for r in notice.select(F.explode("pairs").alias("pair")).distinct().collect())
+    marks = checkpointed(_marks(notice, likeness))
     families = [UNKNOWN, *NAMES]
 
-    # Ordinary paragraphs: those that don't consist of notice wording themselves.
+    # Ordinary lines: those that don't consist of notice wording themselves.
     share = 2 * ordinary_documents / max(docs.count(), 1)
     drawn = docs.where(unit_hash(F.col(key), F.lit("ordinary")) < share)
-    lines = drawn.select(F.col(key).alias("key"), F.posexplode(F.split(F.col(text), "\n")).alias("paragraph", "text"))
-    read = staged(lines, "key", "paragraph", "text", word_pairs(F.col("text")).alias("all")).where(F.size("all") > 0)
-    known = staged(read, "key", "paragraph", "text", F.size("all").alias("n"), F.array_distinct(F.filter("all", lambda p: p.isin(pairs))).alias("pairs"))
-    ordinary = checkpointed(known.where(2 * F.size("pairs") < F.col("n")).withColumn("aside", unit_hash(F.col("key"), F.lit("aside")) < 0.5))
+    lines = drawn.select(F.col(key).alias("key"), F.posexplode(F.split(F.col(text), "\n")).alias("paragraph", "text")).withColumn("lines", F.lit(1))
+    known = _with_pairs(lines, pairs).where((F.col("n") > 0) & (2 * F.size("pairs") < F.col("n")))
+    ordinary = checkpointed(known.withColumn("aside", unit_hash(F.col("key"), F.lit("aside")) < 0.5))
 
     number = F.create_map(*[F.lit(x) for i, f in enumerate(families) for x in (f, float(i))])
     examples = notice.select(number[F.col("family")].alias("label"), "pairs").unionByName(
@@ -132,15 +199,14 @@ def scan(
 
     aside = ordinary.where("aside").count()
     high = score(ordinary.where("aside").where(F.size("pairs") > 0)).orderBy(F.desc("probability")).limit(int(aside * false_alarms) + 1).agg(F.min("probability")).first()[0]
-    likely = score(paragraphs(docs, pairs, key, text)).where(F.col("probability") > max(0.5, high or 0.0))
 
-    # Compare with the notices of the predicted family.
-    templates = notice.select("family", "notice", F.array_distinct("pairs").alias("template"))
-    alike = likely.join(F.broadcast(templates), "family").withColumn(
-        "likeness", F.size(F.array_intersect("template", word_pairs(F.col("text")))) / F.size("template")
-    )
-    return (
-        alike.groupBy("key", "paragraph", "text", "family", "probability").agg(F.max("likeness").alias("likeness"))
-        .where(F.col("likeness") >= likeness)
-        .select(F.col("key").alias(key), "paragraph", F.col("family").alias("licence"), "probability", "likeness", F.col("text").alias(text))
+    alike = _alike(_with_pairs(passages(docs, key, text), pairs), marks, likeness)
+    of_family = F.get("likenesses", F.array_position(F.array(*map(F.lit, NAMES)), F.col("family")).cast("int") - 1)
+    likely = score(alike).where(F.col("probability") > max(0.5, high or 0.0)).withColumn("likeness", of_family)
+    found = checkpointed(likely.where(F.col("likeness").isNotNull()))
+    line, run = found.where("lines = 1").alias("line"), found.where("lines > 1").alias("run")
+    within = F.col("line.paragraph").between(F.col("run.paragraph"), F.col("run.paragraph") + F.col("run.lines") - 1)
+    same = F.col("line.key").eqNullSafe(F.col("run.key")) & (F.col("line.family") == F.col("run.family"))
+    return line.unionByName(run.join(line, same & within, "left_anti")).select(
+        F.col("key").alias(key), "paragraph", F.col("family").alias("licence"), "probability", "likeness", F.col("text").alias(text)
     )

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabprofile.llm import licences, mixing, neighbours, sharding, url_filter
+from tabprofile.llm.licence_texts import TEXTS
 
 
 def test_shards_are_even_and_numbered_without_gaps(spark):
@@ -86,6 +87,30 @@ def test_licence_notices_are_found(spark):
     assert sorted((r["doc_id"], r["paragraph"], r["licence"]) for r in got) == [(500, 1, "MIT"), (501, 0, "Apache-2.0")]
 
 
+def test_usual_wordings_of_licences_are_found(spark):
+    # Files made up for the test, with the usual licence notices.
+    draw = random.Random(4)
+    line = lambda: " ".join("".join(draw.choices("abcdefg", k=5)) for _ in range(12)) + " the use of this software and the"
+    wrapped = lambda words, n=9: "\n".join(" * " + " ".join(words.split()[i : i + n]) for i in range(0, len(words.split()), n))
+    files = {
+        600: ("MIT", 0, line() + "\n" + wrapped(TEXTS["MIT"][0]) + "\n\n" + line()),
+        601: ("BSD", 0, wrapped(TEXTS["BSD"][0]) + "\n" + line()),
+        602: ("ISC", 2, "code\n\n" + wrapped(TEXTS["ISC"][0])),
+        603: ("GPL-3.0", 0, wrapped(TEXTS["GPL-3.0"][0])),
+        604: ("AGPL-3.0", 0, wrapped(TEXTS["AGPL-3.0"][0])),
+        605: ("MIT", 0, "// SPDX-License-Identifier: MIT\n" + line()),
+        606: ("Apache-2.0", 0, "# SPDX-License-Identifier: Apache-2.0"),
+        607: ("MIT", 0, "The MIT License (MIT)\n\nCopyright (c) the authors"),
+        608: ("MPL-2.0", 0, wrapped(TEXTS["MPL-2.0"][0])),
+        609: ("CC0-1.0", 0, "SPDX-License-Identifier: CC0-1.0"),
+        610: ("GPL-2.0", 0, wrapped(TEXTS["GPL-2.0"][1])),
+        611: ("LGPL-3.0", 0, "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007"),
+    }
+    rows = [(i, "\n".join(line() for _ in range(4))) for i in range(150)] + [(i, text) for i, (_, _, text) in files.items()]
+    got = licences.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["licence"], r["paragraph"]) for r in got) == [(i, *expected[:2]) for i, expected in files.items()]
+
+
 def test_neighbours_have_high_recall(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((3000, 16)).astype(np.float32)
