@@ -175,12 +175,14 @@ def scan(
     marks = checkpointed(_marks(notice, likeness))
     families = [UNKNOWN, *NAMES]
 
-    # Ordinary lines: those that don't consist of notice wording themselves.
+    # Ordinary lines: those that neither consist of notice wording nor hold a notice.
     share = 2 * ordinary_documents / max(docs.count(), 1)
     drawn = docs.where(unit_hash(F.col(key), F.lit("ordinary")) < share)
     lines = drawn.select(F.col(key).alias("key"), F.posexplode(F.split(F.col(text), "\n")).alias("paragraph", "text")).withColumn("lines", F.lit(1))
-    known = _with_pairs(lines, pairs).where((F.col("n") > 0) & (2 * F.size("pairs") < F.col("n")))
-    ordinary = checkpointed(known.withColumn("aside", unit_hash(F.col("key"), F.lit("aside")) < 0.5))
+    known = checkpointed(_with_pairs(lines, pairs).where((F.col("n") > 0) & (2 * F.size("pairs") < F.col("n"))))
+    held = _alike(known, marks, likeness).select(F.col("key").alias("held_key"), F.col("text").alias("held_text")).distinct()
+    plain = known.join(held, F.col("key").eqNullSafe(F.col("held_key")) & (F.col("text") == F.col("held_text")), "left_anti")
+    ordinary = checkpointed(plain.withColumn("aside", unit_hash(F.col("key"), F.lit("aside")) < 0.5))
 
     number = F.create_map(*[F.lit(x) for i, f in enumerate(families) for x in (f, float(i))])
     examples = notice.select(number[F.col("family")].alias("label"), "pairs").unionByName(

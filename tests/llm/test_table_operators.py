@@ -111,6 +111,16 @@ def test_usual_wordings_of_licences_are_found(spark):
     assert sorted((r["doc_id"], r["licence"], r["paragraph"]) for r in got) == [(i, *expected[:2]) for i, expected in files.items()]
 
 
+def test_notices_inside_long_lines_are_found_and_hide_no_others(spark):
+    draw = random.Random(6)
+    line = lambda: " ".join("".join(draw.choices("abcdefg", k=5)) for _ in range(12))
+    rows = [(i, f"{line()}\n{line()}. Released under the MIT License. {line()}" if i % 5 == 0 else line()) for i in range(200)]
+    rows += [(500, "Released under the MIT License."), (501, "Licensed under the Apache License, Version 2.0.")]
+    got = licences.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(i, 1, "MIT") for i in range(0, 200, 5)] + [(500, 0, "MIT"), (501, 0, "Apache-2.0")]
+    assert sorted((r["doc_id"], r["paragraph"], r["licence"]) for r in got) == expected
+
+
 def test_neighbours_have_high_recall(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((3000, 16)).astype(np.float32)
