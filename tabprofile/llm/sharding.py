@@ -3,7 +3,8 @@
 Records are ordered by a hash of their text, so that equal texts lie next to each
 other.  A size-weighted sample of these keys gives quantile boundaries that cut
 the order into ranges of about the same number of bytes.  A range that turns out
-overfull, because one text is very frequent, is subdivided by a second hash.
+overfull, because one text is very frequent, is subdivided: the records of frequent
+texts are dealt out one by one, all others stay with their equals.
 Ranges are sorted independently; running totals over the small table of ranges
 then place every record exactly in the whole order, which is cut into shards.
 """
@@ -79,10 +80,17 @@ def shard(docs: DataFrame, shards: int, id: str = "doc_id", text: str = "text")
     filled = ranged.groupBy("range").agg(F.sum("size").alias("bytes"))
     total = filled.agg(F.sum("bytes")).first()[0] or 1
     overfull = {r["range"]: r["parts"] for r in filled.select("range", F.ceil(F.col("bytes") * ranges / F.lit(total)).cast("int").alias("parts")).where("parts > 2").collect()}
-    parts = F.lit(1)
+    whole = WHOLE_GROUP * total / shards
+    divided = ranged.withColumn("part", F.lit(0))
     if overfull:
         parts = F.coalesce(F.create_map(*[F.lit(x) for pair in overfull.items() for x in pair])[F.col("range")], F.lit(1))
-    divided = ranged.withColumn("part", F.floor(unit_hash(F.col("tie"), F.lit("part")) * parts).cast("int"))
+        # At most 1 / WHOLE_GROUP texts a shard are that frequent.
+        sizes = ranged.where(F.col("range").isin(list(overfull))).groupBy("key").agg(F.sum("size").alias("bytes"))
+        frequent = sizes.where(F.col("bytes") > whole).select("key", F.lit(True).alias("frequent"))
+        dealt_by = F.when(F.col("frequent"), F.col("tie")).otherwise(F.col("key"))
+        divided = ranged.join(F.broadcast(frequent), "key", "left").withColumn(
+            "part", F.floor(unit_hash(dealt_by, F.lit("part")) * parts).cast("int")
+        ).drop("frequent")
 
     within = Window.partitionBy("range", "part").orderBy("key", "tie", "size")
     placed = checkpointed(
@@ -107,7 +115,7 @@ def shard(docs: DataFrame, shards: int, id: str = "doc_id", text: str = "text")
     # A small group of equal texts goes where its first record goes.
     group = Window.partitionBy("range", "part", "key")
     grouped = ordered.withColumn("first", F.min("start").over(group)).withColumn("group_bytes", F.sum("size").over(group))
-    small = F.col("group_bytes") <= F.lit(WHOLE_GROUP * total / shards)
+    small = F.col("group_bytes") <= F.lit(whole)
     at = F.when(small, F.col("first")).otherwise(F.col("start"))
     dealt = checkpointed(
         grouped.select("id", "size", "text_crc32", "row", F.least(F.floor(at * shards / F.lit(total)), F.lit(shards - 1)).cast("int").alias("shard"))

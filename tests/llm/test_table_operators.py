@@ -27,6 +27,18 @@ def test_shards_are_even_and_numbered_without_gaps(spark):
     assert sharding.shard(docs.limit(0), 4).count() == 0
 
 
+def test_copies_stay_together_beside_a_frequent_text(spark):
+    rows = [(i, f"text number {i // 2:06d}") for i in range(12_000)] + [(20_000 + i, "the same text again") for i in range(6000)]
+    got = sharding.shard(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect()
+    shards, sizes = defaultdict(set), Counter()
+    for r in got:
+        shards[r["doc_id"] // 2 if r["doc_id"] < 20_000 else "frequent"].add(r["shard"])
+        sizes[r["shard"]] += r["size"]
+    assert len(got) == len(rows) and len(shards.pop("frequent")) > 2
+    assert all(len(s) == 1 for s in shards.values())
+    assert max(sizes.values()) - min(sizes.values()) < 0.03 * sum(sizes.values()) / 8
+
+
 def test_weights_meet_their_target():
     tokens = {"big": 8000, "mid": 1500, "small": 500, "none": 0}
     limited = mixing.weigh(tokens, most_repeats=2.0)
