@@ -6,10 +6,13 @@ per document, page or answer, with plain columns that downstream jobs can join.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprofile.llm import language_id, licences, line_dedup, mixing, neighbours, pieces, quality_rules, sharding, simhash, url_filter
+from tabprofile.functions.staging import staged
+from tabprofile.llm import codebooks, language_id, licences, line_dedup, mixing, neighbours, periodic_runs, pieces, quality_rules, sharding, simhash, url_filter
 from tabprofile.llm.columns import checkpointed
 from tabprofile.sources.tables import read_table
 
@@ -149,3 +152,31 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     vectors = read_table(spark, root, "embeddings")
     index = neighbours.build(vectors)
     return neighbours.search(index, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Compress every embedding to four bytes; report the error, in all and by label."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", "label", "embedding")
+    coded, learned, place = codebooks.compress(vectors)
+    entries = learned.entries.ravel().tolist() if learned else []
+    rows = coded.select("vec_id", "label", F.lower(F.hex(f"{place}.code")).alias("code"), F.col(f"{place}.error").alias("error"))
+    by_label = rows.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return rows.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(",".join(map(str, entries)).encode()).hexdigest()).alias("codebooks_sha256")
+    )
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """Each document's longest run of repeated words, and checksums of all runs and of the text without them."""
+    found, name = periodic_runs.find_runs(docs.select("doc_id", "text"))
+    known = staged(found, "doc_id", f"{name}.runs", f"{name}.collapsed")
+    # Greatest length first, then the smallest start, then the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    best = staged(known, "doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("best"), listed.alias("listed"), "collapsed")
+    start, length, period = -F.col("best.col2"), F.col("best.length"), -F.col("best.col3")
+    return best.select(
+        "doc_id", "n_runs", start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2("listed", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
