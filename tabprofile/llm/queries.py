@@ -12,16 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprofile.functions.staging import staged
-from tabprofile.llm import codebooks, language_id, licences, line_dedup, mixing, neighbours, periodic_runs, pieces, quality_rules, sharding, simhash, url_filter
+from tabprofile.llm import codebooks, language_id, licences, line_dedup, mixing, neighbours, periodic_runs, pieces, quality_rules, sharding, simhash, text_likelihood, url_filter
 from tabprofile.llm.columns import checkpointed
 from tabprofile.sources.tables import read_table
 
 FOLDS = 5
 
 
-def _held_out(key: str = "doc_id") -> Column:
-    """True for the fifth of the documents that no model learns from; null keys too."""
-    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % FOLDS == 0, F.lit(True))
+def _held_out(key: str = "doc_id", folds: int = FOLDS) -> Column:
+    """True for the part of the documents that no model learns from; null keys too."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == 0, F.lit(True))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
@@ -180,3 +180,14 @@ def repetition_digests(docs: DataFrame) -> DataFrame:
         F.floor(1000 * length / period).alias("exponent_milli"),
         F.sha2("listed", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document by a model of the words of nine tenths of them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = _held_out(folds=10)
+    scored, place = text_likelihood.score(docs, ~held_out)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), f"{place}.n_tokens", f"{place}.n_known", f"{place}.train_tokens",
+        F.col(f"{place}.base").alias("base_score"), F.col(f"{place}.score").alias("score"),
+    )
