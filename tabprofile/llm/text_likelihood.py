@@ -6,9 +6,12 @@ at the end.  Every byte is predicted from the longest known context:
 1. all bytes since the last boundary: a node of the trie of the corpus' words;
 2. the last two bytes, the last one, none, and last any byte at all.
 
-A byte that never followed a context costs an escape to the next shorter one (as
-likely as one more occurrence of every different byte seen there), where bytes
-already ruled out are excluded.  Counts are frozen after training.
+A byte that never followed a context costs an escape to the next shorter one, where
+bytes already ruled out are excluded.  How likely escapes are in the trie is learned
+from the trie itself: every occurrence of a byte is taken out once, and contexts with
+about as many occurrences and different bytes tell how often it was the only one of
+its kind.  In short contexts, an escape is as likely as one more occurrence of every
+different byte.  Counts are frozen after training.
 
 The trie grows with the corpus and is never in one place.  The distinct words are
 sorted and dealt to tasks in ranges, in which every node is a run of neighbouring
@@ -39,6 +42,7 @@ FREQUENT = 400_000
 TOGETHER = 200_000
 # The symbol at both ends of a word, after the 256 bytes.
 BOUNDARY, SYMBOLS = 256, 257
+STATISTICS = ["table", "prefix", "code", "n"]
 PARTIAL = "n_tokens long, known long, base double, score double, rare array<struct<token:binary,times:long>>"
 
 
@@ -123,6 +127,60 @@ class SortedWords:
         at = np.minimum(self.start[rows] + depth, len(self.data) - 1)
         return np.where(self.size[rows] > depth, self.data[at].astype(np.int64), BOUNDARY)
 
+    def level(self, rows: np.ndarray, node: np.ndarray, depth: int) -> Level:
+        """The nodes ``depth`` bytes deep that hold the given words, numbered by ``node``."""
+        following = self.symbol(rows, depth)
+        new_node = np.diff(node, prepend=-1) != 0
+        new_edge = new_node | (np.diff(following, prepend=-1) != 0)
+        first = np.flatnonzero(new_edge)
+        here = np.add.reduceat(self.n[rows], first)
+        return Level(following[first], np.cumsum(new_edge) - 1, first, np.cumsum(new_node)[first] - 1, here)
+
+    def on_border(self, rows: np.ndarray, deep: dict[bytes, int], depth: int) -> list[tuple[int, bytes]]:
+        """Places in ``rows`` of words whose first ``depth`` bytes other ranges have too."""
+        found = []
+        for i in {0, len(self.words) - 1}:
+            at = int(np.searchsorted(rows, i))
+            if depth <= deep.get(self.words[i], -1) and at < len(rows) and rows[at] == i:
+                found.append((at, self.words[i]))
+        return found
+
+
+@dataclass
+class Level:
+    """Edges of the trie at one depth: their symbol, first word, node and count; ``edge`` has each word's edge."""
+
+    symbol: np.ndarray
+    edge: np.ndarray
+    first: np.ndarray
+    node: np.ndarray
+    count: np.ndarray
+
+
+class Escapes:
+    """How often a byte was new to a context, by the context's occurrences and different bytes so far."""
+
+    def __init__(self, new: np.ndarray | None = None, all: np.ndarray | None = None):
+        shape = (64, 10)
+        self.new, self.all = (np.zeros(shape) if a is None else a.reshape(shape) for a in (new, all))
+
+    @staticmethod
+    def _place(total: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.frexp(total)[1], np.frexp(kinds)[1]
+
+    def learn(self, total: np.ndarray, kinds: np.ndarray, once: np.ndarray, times: np.ndarray | int = 1) -> None:
+        """Take every occurrence out of its context once; ``once`` counts the bytes that occurred once."""
+        some = total > 1
+        total, kinds, once, times = (np.broadcast_to(x, total.shape)[some].astype(float) for x in (total, kinds, once, times))
+        without = self._place(total - 1, np.maximum(kinds - 1, 1))
+        np.add.at(self.new, without, once * times)
+        np.add.at(self.all, without, once * times)
+        np.add.at(self.all, self._place(total - 1, kinds), (total - once) * times)
+
+    def share(self, total: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+        place = self._place(np.asarray(total, float), np.asarray(kinds, float))
+        return (self.new[place] + 0.5) / (self.all[place] + 1)
+
 
 def common_length(a: bytes, b: bytes) -> int:
     """How many bytes two words have in common from their start."""
@@ -146,10 +204,13 @@ def borders(ranges: list[tuple[bytes, bytes]]) -> dict[bytes, int]:
 def _statistics(deep: dict[bytes, int]):
     """Counts after two symbols, and those after every prefix that the range has in common with another."""
 
-    def summed(keys: np.ndarray, n: np.ndarray, prefix: bytes | None) -> pa.RecordBatch:
+    def batch(code: np.ndarray, n: np.ndarray, table: str, prefix: bytes | None) -> pa.RecordBatch:
+        columns = [pa.array([table] * len(n), pa.string()), pa.array([prefix] * len(n), pa.binary()), pa.array(code, pa.int64()), pa.array(n)]
+        return pa.RecordBatch.from_arrays(columns, STATISTICS)
+
+    def summed(keys: np.ndarray, n: np.ndarray, table: str, prefix: bytes | None = None) -> pa.RecordBatch:
         key, at = np.unique(keys, return_inverse=True)
-        total = np.bincount(at, n, len(key)).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array([prefix] * len(key), pa.binary()), pa.array(key, pa.int64()), pa.array(total)], ["prefix", "code", "n"])
+        return batch(key, np.bincount(at, n, len(key)).astype(np.int64), table, prefix)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = SortedWords(batches)
@@ -166,7 +227,10 @@ def _statistics(deep: dict[bytes, int]):
             before = np.where(starts, BOUNDARY, symbols[:-2])
             code = (before * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
             weight = np.repeat(n, size)
-            yield summed(code[weight > 0], weight[weight > 0], None)
+            yield summed(code[weight > 0], weight[weight > 0], "short")
+        escapes = learn_escapes(own, deep)
+        for kind, table in (("new", escapes.new), ("all", escapes.all)):
+            yield batch(np.arange(table.size), table.ravel().astype(np.int64), kind, None)
         done = set()
         for word in {w: None for w in (own.words[:1] + own.words[-1:]) if w in deep}:
             rows = np.arange(len(own.words))
@@ -174,80 +238,91 @@ def _statistics(deep: dict[bytes, int]):
                 following = own.symbol(rows, depth)
                 if word[:depth] not in done:
                     done.add(word[:depth])
-                    yield summed(following, own.n[rows], word[:depth])
+                    yield summed(following, own.n[rows], "border", word[:depth])
                 if depth < len(word):
                     rows = rows[following == word[depth]]
 
     return apply
 
 
-def _likelihoods(deep: dict[bytes, int], shared: dict[bytes, np.ndarray], short: ShortContexts):
+def _likelihoods(deep: dict[bytes, int], shared: dict[bytes, np.ndarray], short: ShortContexts, escapes: Escapes):
     """The likelihood of every word of a range, its boundary included."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = SortedWords(batches)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(own.words, pa.binary()), pa.array(own.n), pa.array(own.times), pa.array(word_scores(own, deep, shared, short))],
+            [pa.array(own.words, pa.binary()), pa.array(own.n), pa.array(own.times), pa.array(word_scores(own, deep, shared, short, escapes))],
             ["token", "n", "times", "score"],
         )
 
     return apply
 
 
-def word_scores(own: SortedWords, deep: dict[bytes, int], shared: dict[bytes, np.ndarray], short: ShortContexts) -> np.ndarray:
+def learn_escapes(own: SortedWords, deep: dict[bytes, int]) -> Escapes:
+    """Escapes in all nodes of a range but those that other ranges have too."""
+    escapes, depth = Escapes(), 0
+    rows, node = np.arange(len(own.words)), np.zeros(len(own.words), np.int64)
+    while len(rows):
+        level = own.level(rows, node, depth)
+        inside = np.ones(level.node[-1] + 1, bool)
+        for at, _ in own.on_border(rows, deep, depth):
+            inside[level.node[level.edge[at]]] = False
+        total, kinds, once = (np.bincount(level.node, x)[inside] for x in (level.count, level.count > 0, level.count == 1))
+        escapes.learn(total, kinds, once)
+        single, more, left = _paths(own, rows, level, deep, depth)
+        n = own.n[rows[single]]
+        escapes.learn(n, np.ones(len(n)), n == 1, left[single])
+        rows, node, depth = rows[more], level.edge[more], depth + 1
+    return escapes
+
+
+def _paths(own: SortedWords, rows: np.ndarray, level: Level, deep: dict[bytes, int], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which words are alone on their path from here, which go on with others, and how many symbols are left."""
+    left = own.size[rows] - depth
+    alone = np.bincount(level.edge)[level.edge] == 1
+    for at, _ in own.on_border(rows, deep, depth + 1):
+        alone[at] = False
+    return alone & (left > 0), ~alone & (left > 0), left
+
+
+def word_scores(own: SortedWords, deep: dict[bytes, int], shared: dict[bytes, np.ndarray], short: ShortContexts, escapes: Escapes) -> np.ndarray:
     """Walk down the trie, all words at once: at every depth, a node is a run of words with equal prefix."""
-    score = np.zeros(len(own.words))
+    score, depth = np.zeros(len(own.words)), 0
     rows, node = np.arange(len(own.words)), np.zeros(len(own.words), np.int64)
-    ends = [(i, deep.get(own.words[i], -1)) for i in {0, len(own.words) - 1}] if own.words else []
-    depth = 0
     while len(rows):
-        following = own.symbol(rows, depth)
-        new_node = np.diff(node, prepend=-1) != 0
-        new_edge = new_node | (np.diff(following, prepend=-1) != 0)
-        edge, first = np.cumsum(new_edge) - 1, np.flatnonzero(new_edge)
-        of = np.cumsum(new_node)[first] - 1
-        here = np.add.reduceat(own.n[rows], first).astype(np.float64)
-        total = np.bincount(of, here)
-        kinds = np.bincount(of, here > 0)
+        level = own.level(rows, node, depth)
+        symbol, edge, of, here = level.symbol, level.edge, level.node, level.count.astype(np.float64)
+        total, kinds = np.bincount(of, here), np.bincount(of, here > 0)
         elsewhere: dict[int, np.ndarray] = {}
-        for i, most in ends:
-            at = np.searchsorted(rows, i)
-            if depth <= most and at < len(rows) and rows[at] == i:
-                # This node has words in other ranges too; bytes that only they have count as zero here.
-                counts, this = shared[own.words[i][:depth]], of[edge[at]]
-                mine = slice(*np.searchsorted(of, [this, this + 1]))
-                here[mine] = counts[following[first[mine]]]
-                total[this], kinds[this], elsewhere[this] = counts.sum(), np.count_nonzero(counts), counts > 0
+        for at, word in own.on_border(rows, deep, depth):
+            # This node has words in other ranges too; its counts are those of all ranges.
+            counts, this = shared[word[:depth]], of[edge[at]]
+            mine = slice(*np.searchsorted(of, [this, this + 1]))
+            here[mine] = counts[symbol[mine]]
+            total[this], kinds[this], elsewhere[this] = counts.sum(), np.count_nonzero(counts), counts > 0
         trained = here > 0
-        cost = np.log10(np.where(trained, here, 1) / (total + kinds + (total == 0))[of])
+        escape = np.where(total > 0, escapes.share(total, kinds), 1.0)
+        cost = np.log10(np.where(trained, here * (1 - escape[of]), 1) / np.maximum(total, 1)[of])
         for e in np.flatnonzero(~trained).tolist():
             # Nothing learned goes on like this: escape, then predict from short contexts.
-            this = of[e]
-            excluded = elsewhere.get(this)
+            excluded = elsewhere.get(of[e])
             if excluded is None:
-                mine = np.arange(*np.searchsorted(of, [this, this + 1]))
+                mine = np.arange(*np.searchsorted(of, [of[e], of[e] + 1]))
                 excluded = np.zeros(SYMBOLS, bool)
-                excluded[following[first[mine[trained[mine]]]]] = True
-            escape = math.log10(kinds[this] / (total[this] + kinds[this])) if kinds[this] else 0.0
-            cost[e] = escape + short.log10(_context(own.words[rows[first[e]]], depth), int(following[first[e]]), excluded)
+                excluded[symbol[mine[trained[mine]]]] = True
+            cost[e] = math.log10(escape[of[e]]) + short.log10(_context(own.words[rows[level.first[e]]], depth), int(symbol[e]), excluded)
         score[rows] += cost[edge]
-        for at in np.flatnonzero(~trained[edge]).tolist():
-            word = own.words[rows[at]]
+        for row in rows[~trained[edge]].tolist():
+            word = own.words[row]
             for i in range(depth + 1, len(word) + 1):
-                score[rows[at]] += short.log10(_context(word, i), word[i] if i < len(word) else BOUNDARY)
+                score[row] += short.log10(_context(word, i), word[i] if i < len(word) else BOUNDARY)
 
         # Words alone on their path have one way to go on, seen as often as the word.
-        alone = trained & (np.bincount(edge) == 1)
-        for i, most in ends:
-            at = np.searchsorted(rows, i)
-            if depth < most and at < len(rows) and rows[at] == i:
-                alone[edge[at]] = False
-        left = own.size[rows] - depth
-        single = alone[edge] & (left > 0)
+        single, more, left = _paths(own, rows, level, deep, depth)
+        single, more = single & trained[edge], more & trained[edge]
         n = own.n[rows[single]]
-        score[rows[single]] += left[single] * np.log10(n / (n + 1))
-        on = trained[edge] & ~alone[edge] & (left > 0)
-        rows, node, depth = rows[on], edge[on], depth + 1
+        score[rows[single]] += left[single] * np.log10(1 - escapes.share(n, np.ones(len(n))))
+        rows, node, depth = rows[more], edge[more], depth + 1
     return score
 
 
@@ -266,14 +341,20 @@ def learn_words(docs: DataFrame, text: Column, learn: Column) -> DataFrame:
     words = checkpointed(counts.repartitionByRange(ranges, "token").sortWithinPartitions("token"))
     ends = words.withColumn("range", F.spark_partition_id()).groupBy("range").agg(F.min("token"), F.max("token")).collect()
     deep = borders([(bytes(low), bytes(high)) for _, low, high in sorted(ends)])
-    found = words.mapInArrow(_statistics(deep), "prefix binary, code long, n long").groupBy("prefix", "code").agg(F.sum("n").alias("n")).toArrow()
-    prefixes, codes, n = found["prefix"].to_pylist(), found["code"].to_numpy(), found["n"].to_numpy()
-    grams = np.array([p is None for p in prefixes], bool)
+    statistics = words.mapInArrow(_statistics(deep), "table string, prefix binary, code long, n long")
+    found = statistics.groupBy("table", "prefix", "code").agg(F.sum("n").alias("n")).toPandas()
+    tables = dict(tuple(found.groupby("table")))
+    none = found[:0]
+    grams = tables.get("short", none)
+    short = ShortContexts(grams["code"].to_numpy(np.int64), grams["n"].to_numpy(np.float64))
+    new, all_ = (tables.get(t, none).sort_values("code")["n"].to_numpy(np.float64) for t in ("new", "all"))
+    escapes = Escapes(new, all_) if len(new) else Escapes()
     shared: dict[bytes, np.ndarray] = {}
-    for i in np.flatnonzero(~grams).tolist():
-        shared.setdefault(prefixes[i], np.zeros(SYMBOLS))[codes[i]] = n[i]
-    short = ShortContexts(codes[grams], n[grams].astype(np.float64))
-    return words.mapInArrow(_likelihoods(deep, shared, short), "token binary, n long, times long, score double")
+    for prefix, code, n in tables.get("border", none)[["prefix", "code", "n"]].itertuples(index=False):
+        shared.setdefault(bytes(prefix), np.zeros(SYMBOLS))[code] = n
+    for counts in shared.values():
+        escapes.learn(*(np.array([x]) for x in (counts.sum(), np.count_nonzero(counts), np.count_nonzero(counts == 1))))
+    return words.mapInArrow(_likelihoods(deep, shared, short, escapes), "token binary, n long, times long, score double")
 
 
 def _summed(frequent: dict[bytes, tuple]):
@@ -309,7 +390,8 @@ def score(docs: DataFrame, learn: Column, text: str = "text") -> tuple[DataFrame
     ``n_tokens, n_known, train_tokens, base, score``.  Words, the end of a text
     included, are known if a text to learn from has them, ``train_tokens`` is the
     number of words learned.  ``base`` is the log10 likelihood if words were drawn
-    by their smoothed frequency alone, ``score`` the model's.
+    by their smoothed frequency alone, ``score`` the model's.  Unlike ``score``, ``base``
+    gives every unknown word the same likelihood, however many there could be.
 
     Null texts count as empty, rows where ``learn`` is null aren't learned from, and
     repeated rows count as often as they occur.  Without anything to learn, all

@@ -23,11 +23,22 @@ def _model(texts):
                 near = ([END, END] + symbols)[i : i + 2]
                 for k in range(3):
                     short[tuple(near[2 - k :])][s] += 1
-    return whole, short
+    # Every occurrence taken out once: was its symbol new to a context like the one that is left?
+    size = lambda counts: (sum(counts.values()).bit_length(), len(counts).bit_length())
+    new, trials = Counter(), Counter()
+    for counts in whole.values():
+        for s, n in counts.items():
+            left = Counter(counts)
+            left[s] -= 1
+            left = +left
+            if left:
+                new[size(left)] += n == 1
+                trials[size(left)] += n
+    return whole, short, lambda counts: (new[size(counts)] + 0.5) / (trials[size(counts)] + 1)
 
 
 def _log10(model, word):
-    whole, short = model
+    whole, short, escape = model
     found, lost = 0.0, False
     symbols = [*word, END]
     for i, s in enumerate(symbols):
@@ -38,11 +49,12 @@ def _log10(model, word):
         ruled_out = set()
         for counts in contexts:
             left = {c: n for c, n in counts.items() if c not in ruled_out}
+            total = sum(left.values())
+            share = escape(left) if counts is whole.get(word[:i]) else len(left) / (total + len(left)) if left else 1
             if s in left:
-                found += math.log10(left[s] / (sum(left.values()) + len(left)))
+                found += math.log10(left[s] / total * (1 - share))
                 break
-            if left:
-                found += math.log10(len(left) / (sum(left.values()) + len(left)))
+            found += math.log10(share)
             ruled_out |= set(left)
         else:
             found -= math.log10(257 - len(ruled_out))
