@@ -227,3 +227,26 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> tuple
     """``docs`` with the prediction in a new struct column, and that column's name."""
     name = free_name(docs, "language")
     return docs.withColumn(name, predicted(model, text)), name
+
+
+def usual_cost(docs: DataFrame, model: LanguageModel, text: str = "text", share: float = 0.999) -> dict[str, float]:
+    """Bits a byte that ``share`` of the texts predicted to be in a language stay below.
+
+    Give texts that the model didn't learn from.  Texts under 200 bytes are left
+    out: a few rare words make them look foreign.
+    """
+    found, name = identify(docs.where(F.octet_length(text) >= 200), model, text)
+    cost = F.percentile_approx(f"{name}.bits_per_byte", share, 10_000)
+    return {r[0]: r[1] for r in found.groupBy(f"{name}.lang").agg(cost).collect() if r[1] is not None}
+
+
+def is_foreign(language: Column, usual: dict[str, float], text: Column, margin: float = 4.0, evidence: float = 100.0) -> Column:
+    """Whether a text is in none of the languages known.
+
+    Its best language then needs ``margin`` bits a byte more than usual, and that
+    adds up to ``evidence`` bits at least, so that short texts aren't judged by a
+    few odd words.  Texts without a language are foreign too.
+    """
+    limits = F.create_map(*[F.lit(x) for pair in usual.items() for x in pair]) if usual else F.create_map().cast("map<string,double>")
+    excess = language["bits_per_byte"] - F.coalesce(F.try_element_at(limits, language["lang"]), F.lit(8.0)) - margin
+    return (language["lang"] == UNDETERMINED) | F.coalesce((excess > 0) & (excess * F.octet_length(text) > evidence), F.lit(False))

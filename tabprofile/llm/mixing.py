@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabprofile.llm.columns import free_name, unit_hash
@@ -138,6 +138,22 @@ def mix(
     return mixed.drop(name, count, turn), sources, spot
 
 
+def deal(mixture: DataFrame, source: str = "source", key: str = "doc_id", text: str = "text", blocks: int = 64, seed: int = 0) -> tuple[DataFrame, str]:
+    """Deal the rows of a finished mixture into blocks that all have its proportions.
+
+    Tables don't keep the order of their rows; this gives a stored mixture one
+    again.  Returns its rows and the name of the new struct column ``pass, block,
+    place``: equal documents are told apart by ``pass``, counted from 0.
+    """
+    spot, turn = free_name(mixture, "draw"), free_name(mixture, "turn")
+    same = Window.partitionBy(F.col(key), F.xxhash64(text)).orderBy(F.lit(0))
+    read = mixture.withColumn(turn, F.row_number().over(same) - 1)
+    own = [F.lit(seed), F.coalesce(F.col(source).cast("string"), F.lit("")), F.col(key), F.col(turn)]
+    block = F.floor(unit_hash(F.lit("block"), *own) * blocks).cast("int")
+    order = F.struct(F.col(turn).alias("pass"), block.alias("block"), unit_hash(F.lit("place"), *own).alias("place"))
+    return read.withColumn(spot, order).drop(turn), spot
+
+
 def _draw(turn: Column, block: Column, place: Column, tokens: Column) -> Column:
     return F.struct(
         turn.cast("int").alias("pass"), block.cast("int").alias("block"), place.alias("place"), tokens.cast("long").alias("tokens")

@@ -12,9 +12,10 @@ bits.  Finding all pairs within two bits takes three steps:
 3. The exact distance of the remaining pairs decides.
 
 Equal fingerprints are merged first, however many documents share one.  A
-bucket with many different fingerprints never forms all its pairs: there, links
-run through common neighbours one bit away, which takes 65 rows a fingerprint
-and finds the same components.
+bucket with many different fingerprints never forms all its pairs: there, candidates
+are fingerprints with a common neighbour one bit away, each compared with the least
+one around that neighbour.  That takes 65 rows a fingerprint and finds the same
+components; pivot distances and exact distances decide on these pairs too.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 
 from tabprofile.llm.columns import checkpointed, free_name
 from tabprofile.llm.components import connected_components
+from tabprofile.llm.scratch import Scratch
 
 SEED = 42
 BITS, BLOCKS, MAX_DISTANCE = 64, 4, 2
@@ -120,6 +122,7 @@ def links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     else:
         hubs = many.select(F.col("print").alias("centre"), F.col("print").alias("hub"))
     near = around.join(hubs, "centre").select(F.col("print").alias("a"), F.col("hub").alias("b"))
+    near = near.where(F.array_max(F.zip_with(_pivot_distances(F.col("a")), _pivot_distances(F.col("b")), lambda x, y: F.abs(x - y))) <= max_distance)
     near = near.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
     return pairs.unionByName(near).where("a <> b").distinct()
 
@@ -149,11 +152,13 @@ def drop_near_duplicates(
     Where several rows share that key, or a group has no keys at all, one of
     them stays.  Columns are those of ``docs``.
     """
-    mark = free_name(docs, "print")
-    group, first = free_name(docs, "group"), free_name(docs, "component_id")
-    marked = docs.withColumn(mark, fingerprints(F.col(text), shingle))
-    groups = grouped(marked.select(F.col(key).alias("key"), F.col(mark).alias("print")), max_distance).select(
-        F.col("print").alias(mark), F.col("group").alias(group), F.col("component_id").alias(first)
-    )
-    firsts = marked.join(groups, mark).where(F.col(key).eqNullSafe(F.col(first)))
-    return firsts.dropDuplicates([group]).select(*docs.columns)
+    scratch = Scratch(docs.sparkSession)
+    row, mark = free_name(docs, "row"), free_name(docs, "print")
+    # Numbered and fingerprinted once; after that, texts are read only to be kept.
+    marked = scratch.write(docs.withColumn(mark, fingerprints(F.col(text), shingle)).withColumn(row, F.monotonically_increasing_id()), "marked")
+    narrow = marked.select(F.col(key).alias("key"), F.col(mark).alias("print"), F.col(row).alias("row"))
+    groups = grouped(narrow, max_distance).select("print", "group")
+    # One row of every fingerprint first, so that no group of copies meets in one task.
+    least = lambda: F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "row")).alias("least")
+    firsts = narrow.groupBy("print").agg(least()).select("print", "least.*").join(groups, "print").groupBy("group").agg(least())
+    return marked.join(firsts.select(F.col("least.row").alias(row)), row, "left_semi").select(*docs.columns)
