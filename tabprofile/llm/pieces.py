@@ -32,7 +32,7 @@ WORD = re.compile(rf" {{0,{LONGEST}}}[^ \n]{{1,{LONGEST}}}| {{1,{LONGEST}}}|\n")
 # but its product over the longest word is still a normal double.
 LEAST_CHANCE = 1e-6
 # Words whose lattices are kept, and characters sampled at a time: both bound memory.
-KEPT_WORDS, CHARACTERS = 60_000, 1 << 19
+KEPT_WORDS, CHARACTERS = 60_000, 1 << 16
 # Factor of the polynomial hash by which pieces are found; any large odd number does.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SLOT_BITS = 20
