@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 
 
 def staged(df: DataFrame, *cols: Column | str) -> DataFrame:
-    """``df.select(*cols)`` with every value computed once per row."""
-    exprs = [F.col(c) if isinstance(c, str) else c for c in cols]
-    return df.select(F.inline(F.array(F.struct(*exprs))))
+    """``df.select(*cols)`` with every value computed once per row.
+
+    Columns given by name are passed on as they are, so Spark still knows how
+    they are partitioned; they come first in the result.
+    """
+    kept = [c for c in cols if isinstance(c, str) and "." not in c]
+    exprs = [F.col(c) if isinstance(c, str) else c for c in cols if not (isinstance(c, str) and c in kept)]
+    return df.select(*kept, F.inline(F.array(F.struct(*exprs)))) if exprs else df.select(*kept)

@@ -1,10 +1,9 @@
-"""Typing and statistics of parsed CSV files, one file per row.
+"""Types and cells of parsed CSV files, one file per row.
 
 A parsed file holds its data records as an array of text arrays.  Everything
-here is an expression over that row: columns are sliced out of the records,
-typed from their text, and summarised with higher-order functions.  A file is
-bounded by the upload size limit, so each row's arrays are bounded too, and no
-step needs a shuffle.
+here is an expression over that row: columns are sliced out of the records and
+typed from their text in one pass.  A file is bounded by the upload size limit,
+so each row's arrays are bounded too.
 
 Type rules, first match wins, on the non-missing cells of a column:
 no data records: ``object``; every cell missing: ``float64``; all integers in
@@ -21,11 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabprofile.functions.rounding import round2
-from tabprofile.operators.quantiles import is_outlier, lerp
 from tabprofile.sources.csv_text import (
-    DECIMAL, FALSE_WORDS, INFINITY, INT64_MAX, INT64_MIN, INTEGER, MISSING_MARKERS,
-    TRUE_WORDS, UINT64_MAX,
+    DECIMAL, FALSE_WORDS, INFINITY, INTEGER, MISSING_MARKERS, TRUE_WORDS, UINT64_MAX,
 )
 
 NUMERIC_LABELS = ["int64", "uint64", "float64"]
@@ -39,21 +35,29 @@ def is_missing_cell(c: Column) -> Column:
     return c.isNull() | c.isin(MISSING_MARKERS)
 
 
+# What a cell's text can be read as, one bit each.  A column can be read as what all its
+# cells can be read as; PRESENT and MISSING stay set if all cells are present, or missing.
+INT64, UINT64, BOOLEAN, FLOAT, PRESENT, MISSING = 1, 2, 4, 8, 16, 32
+ANYTHING = 63
+
+
 def column_cells(rows: Column, j: Column) -> Column:
     """Cells of column ``j`` over all data records; null where a record is short."""
     return F.transform(rows, lambda r: F.get(r, j))
 
 
-def _as_integer(c: Column) -> Column:
-    return F.when(c.rlike(INTEGER), c.try_cast("decimal(38,0)"))
-
-
-def _big(n: int) -> Column:
-    return F.lit(str(n)).cast("decimal(38,0)")
-
-
-def _all(cells: Column, pred) -> Column:
-    return F.forall(cells, lambda c: F.coalesce(pred(c), F.lit(False)))
+def _readings(c: Column) -> Column:
+    """The bits of one cell; the first test that holds decides."""
+    whole, small = c.rlike(INTEGER), c.try_cast("bigint")
+    return (
+        F.when(is_missing_cell(c), ANYTHING - PRESENT)
+        .when(whole & (small >= 0), INT64 + UINT64 + FLOAT + PRESENT)
+        .when(whole & small.isNotNull(), INT64 + FLOAT + PRESENT)
+        .when(whole & c.try_cast("decimal(38,0)").between(F.lit(0), F.lit(str(UINT64_MAX)).cast("decimal(38,0)")), UINT64 + FLOAT + PRESENT)
+        .when(whole | c.rlike(DECIMAL) | c.rlike(INFINITY), FLOAT + PRESENT)
+        .when(c.isin(TRUE_WORDS + FALSE_WORDS), BOOLEAN + PRESENT)
+        .otherwise(PRESENT)
+    )
 
 
 def label(kind: Column) -> Column:
@@ -64,19 +68,18 @@ def label(kind: Column) -> Column:
 def infer_kind(cells: Column) -> Column:
     """How a column's cells are read and compared: its type label, except that
     boolean columns with missing cells are told apart from other objects."""
-    present = F.filter(cells, lambda c: ~is_missing_cell(c))
-    any_missing = F.size(present) < F.size(cells)
-    int64 = _all(present, lambda c: _as_integer(c).between(_big(INT64_MIN), _big(INT64_MAX)))
-    uint64 = _all(present, lambda c: _as_integer(c).between(_big(0), _big(UINT64_MAX)))
-    boolean = _all(present, lambda c: c.isin(TRUE_WORDS + FALSE_WORDS))
-    floating = _all(present, lambda c: c.rlike(DECIMAL) | c.rlike(INFINITY))
+    common = F.aggregate(cells, F.lit(ANYTHING), lambda all_, c: all_.bitwiseAND(_readings(c)))
+    return F.when(F.size(cells) == 0, "object").otherwise(F.transform(F.array(common), _kind)[0])
+
+
+def _kind(common: Column) -> Column:
+    can_be = lambda bit: common.bitwiseAND(F.lit(bit)) != 0
     return (
-        F.when(F.size(cells) == 0, "object")
-        .when(F.size(present) == 0, "float64")
-        .when(int64, F.when(any_missing, "float64").otherwise("int64"))
-        .when(uint64, "uint64")
-        .when(boolean, F.when(any_missing, BOOL_WITH_MISSING).otherwise("bool"))
-        .when(floating, "float64")
+        F.when(can_be(MISSING), "float64")
+        .when(can_be(INT64), F.when(can_be(PRESENT), "int64").otherwise("float64"))
+        .when(can_be(UINT64), "uint64")
+        .when(can_be(BOOLEAN), F.when(can_be(PRESENT), "bool").otherwise(BOOL_WITH_MISSING))
+        .when(can_be(FLOAT), "float64")
         .otherwise("object")
     )
 
@@ -108,51 +111,3 @@ def json_cell(dtype: Column, c: Column) -> Column:
         .when(dtype.isin(BOOLEANS), F.lower(c))
         .otherwise(quoted)
     )
-
-
-def numeric_statistics(values: Column) -> Column:
-    """Statistics of an array of doubles in record order, or null when empty.
-
-    Mean and spread sum in record order; spread is the population form.
-    Quartiles interpolate at ``(n - 1) * p`` of the sorted values.  Fields
-    other than the range and outlier count are rounded to two places.
-    ``values`` should be a plain column or lambda variable: it is read often.
-    """
-    n = F.size(values)
-    nd = n.cast("double")
-    sums = F.struct(
-        values.alias("v"),
-        F.array_sort(values).alias("s"),
-        (F.aggregate(values, F.lit(0.0), lambda a, x: a + x) / nd).alias("mean"),
-    )
-    return F.when(n > 0, F.transform(F.array(sums), _statistics)[0])
-
-
-def _statistics(p: Column) -> Column:
-    v, s, mean = p["v"], p["s"], p["mean"]
-    n = F.size(v)
-    nd = n.cast("double")
-    var = F.aggregate(v, F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean)) / nd
-
-    def quantile(prob: float) -> Column:
-        h = (n - 1).cast("double") * F.lit(prob)
-        lo = F.floor(h)
-        return lerp(F.get(s, lo.cast("int")), F.get(s, F.ceil(h).cast("int")), h - lo)
-
-    mid_a = F.get(s, F.floor((n - 1) / 2).cast("int"))
-    mid_b = F.get(s, F.ceil((n - 1) / 2).cast("int"))
-    median = F.when(mid_a == mid_b, mid_a).otherwise((mid_a + mid_b) / 2)
-    q1, q3 = quantile(0.25), quantile(0.75)
-    lower, upper = q1 - F.lit(1.5) * (q3 - q1), q3 + F.lit(1.5) * (q3 - q1)
-    outliers = F.size(F.filter(v, lambda x: is_outlier(x, lower, upper)))
-    return F.struct(
-        F.get(s, 0).alias("minimum"),
-        F.get(s, n - 1).alias("maximum"),
-        round2(mean).alias("mean"),
-        round2(median).alias("median"),
-        round2(F.sqrt(var)).alias("standard_deviation"),
-        round2(q1).alias("first_quartile"),
-        round2(q3).alias("third_quartile"),
-        outliers.cast("bigint").alias("outlier_count"),
-        round2(outliers / nd * F.lit(100.0)).alias("outlier_percentage"),
-    )

@@ -1,10 +1,9 @@
 """Profiles of stored CSV files, every file at once.
 
-Input is a table of files ``(stored_filename, content)``.  Each file is parsed
-and profiled inside its own row (see ``sources.csv_text`` and
-``operators.file_columns``): tasks work through whole files independently and
-the only data leaving a task is the per-file and per-column summaries.  Long
-per-column outputs come from ``inline`` over the per-file summary arrays.
+Input is a table of files ``(stored_filename, content)``.  Files are dealt to
+tasks once, parsed there (``sources.csv_text``) and profiled
+(``operators.file_profiles``).  Every job parses a file once and computes only
+what it returns.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from tabprofile.functions.rounding import share
 from tabprofile.functions.staging import staged
 from tabprofile.operators import file_columns as fc
+from tabprofile.operators import file_profiles as fp
 from tabprofile.operators import quality as qops
 from tabprofile.operators.preview import PREVIEW_ROWS
 from tabprofile.session import job_folder
@@ -29,116 +29,24 @@ def validate(files: DataFrame, key: str = KEY) -> DataFrame:
     return parse_files(files.select(key, "content")).select(key, "valid", "error")
 
 
-def _typed_column(cells: Column) -> Column:
-    return F.struct(cells.alias("cells"), fc.infer_kind(cells).alias("kind"))
-
-
-def _column_values(t: Column) -> Column:
-    cells, dtype = t["cells"], t["kind"]
-    numeric = dtype.isin(fc.NUMERIC_LABELS)
-    present = F.filter(F.transform(cells, lambda c: fc.canonical_cell(dtype, c)), lambda x: x.isNotNull())
-    return F.struct(
-        fc.label(dtype).alias("data_type"),
-        dtype.alias("kind"),
-        numeric.alias("is_numeric"),
-        F.size(cells).cast("bigint").alias("cells"),
-        F.size(F.filter(cells, fc.is_missing_cell)).cast("bigint").alias("missing_count"),
-        F.size(F.array_distinct(present)).cast("bigint").alias("unique_count"),
-        F.when(numeric, F.filter(F.transform(cells, fc.numeric_cell), lambda x: x.isNotNull())).alias("values"),
-    )
-
-
-def _column_summary(header: Column, pos: Column, t: Column) -> Column:
-    return F.struct(
-        pos.cast("int").alias("column_position"),
-        F.get(header, pos).alias("name"),
-        t["data_type"].alias("data_type"),
-        t["kind"].alias("kind"),
-        t["is_numeric"].alias("is_numeric"),
-        t["cells"].alias("cells"),
-        t["missing_count"].alias("missing_count"),
-        t["unique_count"].alias("unique_count"),
-        F.when(t["is_numeric"], fc.numeric_statistics(t["values"])).alias("numeric_statistics"),
-    )
-
-
-def _sliced() -> Column:
-    """The cells of every column of a parsed file."""
-    rows, positions = F.col("rows"), F.sequence(F.lit(0), F.col("column_count") - 1)
-    return F.when(F.col("column_count") > 0, F.transform(positions, lambda j: fc.column_cells(rows, j)))
-
-
 def missing_cells(files: DataFrame, key: str = KEY) -> DataFrame:
     """Cells and missing cells per file and column; nothing else is computed."""
     parsed = parse_files(files.select(key, "content")).where("valid").select(key, "column_count", "rows")
-    sizes = lambda cells: F.struct(
-        F.size(cells).cast("bigint").alias("cells"),
-        F.size(F.filter(cells, fc.is_missing_cell)).cast("bigint").alias("missing_count"),
-    )
-    per_column = parsed.select(key, F.posexplode(_sliced()).alias("column_position", "_cells"))
-    return per_column.select(key, F.col("column_position").cast("int"), sizes(F.col("_cells")).alias("_s")).select(
-        key, "column_position", "_s.*"
+    positions = F.sequence(F.lit(0), F.col("column_count") - 1)
+    per_column = parsed.select(key, F.posexplode(F.transform(positions, lambda j: fc.column_cells(F.col("rows"), j))).alias("column_position", "_cells"))
+    return per_column.select(
+        key,
+        F.col("column_position").cast("int"),
+        F.size("_cells").cast("bigint").alias("cells"),
+        F.size(F.filter("_cells", fc.is_missing_cell)).cast("bigint").alias("missing_count"),
     )
 
 
 def column_types(files: DataFrame, key: str = KEY) -> DataFrame:
     """Type label per file and column, and whether it gets numeric statistics."""
-    parsed = parse_files(files.select(key, "content")).where("valid").select(key, "column_count", "rows")
-    per_column = parsed.select(key, F.posexplode(_sliced()).alias("column_position", "_cells"))
-    kinds = per_column.select(key, F.col("column_position").cast("int"), fc.infer_kind(F.col("_cells")).alias("_kind"))
+    kinds = fp.typed_files(files, key).select(key, F.posexplode("kinds").alias("column_position", "_kind"))
     return kinds.select(
-        key, "column_position", fc.label(F.col("_kind")).alias("data_type"), F.col("_kind").isin(fc.NUMERIC_LABELS).alias("is_numeric")
-    )
-
-
-def profile_files(files: DataFrame, key: str = KEY) -> DataFrame:
-    """Per readable file: ``header, rows, column_count, row_count, columns``
-    (array of column summaries) and ``duplicate_row_count``."""
-    parsed = parse_files(files.select(key, "content")).where("valid")
-    rows = F.col("rows")
-    sliced = _sliced()
-    typed = staged(
-        parsed,
-        key,
-        "header",
-        "rows",
-        "column_count",
-        F.size(rows).cast("bigint").alias("row_count"),
-        F.transform(sliced, _typed_column).alias("_typed"),
-    )
-    with_types = staged(
-        typed,
-        key,
-        "header",
-        "rows",
-        "column_count",
-        "row_count",
-        "_typed",
-        F.transform("_typed", lambda t: t["kind"]).alias("_types"),
-    )
-    types = F.col("_types")
-    canon_rows = F.transform(rows, lambda r: F.to_json(F.zip_with(types, r, fc.canonical_cell)))
-    values = F.transform("_typed", _column_values)
-    measured = staged(
-        with_types,
-        key,
-        "header",
-        "rows",
-        "column_count",
-        "row_count",
-        values.alias("_values"),
-        (F.col("row_count") - F.size(F.array_distinct(canon_rows))).cast("bigint").alias("duplicate_row_count"),
-    )
-    header = F.col("header")
-    return staged(
-        measured,
-        key,
-        "header",
-        "rows",
-        "column_count",
-        "row_count",
-        F.transform("_values", lambda t, i: _column_summary(header, i, t)).alias("columns"),
-        "duplicate_row_count",
+        key, F.col("column_position").cast("int"), fc.label(F.col("_kind")).alias("data_type"), F.col("_kind").isin(fc.NUMERIC_LABELS).alias("is_numeric")
     )
 
 
@@ -166,28 +74,18 @@ def cells(files: DataFrame, key: str = KEY) -> DataFrame:
 
 def column_summaries(files: DataFrame, key: str = KEY) -> DataFrame:
     """One row per file and column with type, counts and numeric statistics."""
-    return profile_files(files, key).select(key, F.inline("columns"))
-
-
-def counts(profiled: DataFrame, key: str = KEY) -> DataFrame:
-    """Table counts per file in the form the quality rules take."""
-    missing = F.aggregate(F.col("columns"), F.lit(0).cast("bigint"), lambda a, s: a + s["missing_count"])
-    return profiled.select(
-        key,
-        F.col("row_count").alias("rows"),
-        F.col("column_count").cast("bigint").alias("columns"),
-        F.coalesce(missing, F.lit(0).cast("bigint")).alias("missing_cells"),
-        F.col("duplicate_row_count").alias("duplicate_rows"),
-    )
+    return fp.profiles(files, key).select(key, F.inline("columns"))
 
 
 def shapes(files: DataFrame, key: str = KEY) -> DataFrame:
-    return profile_files(files, key).select(key, "row_count", "column_count", "duplicate_row_count")
+    return fp.table_counts(files, key).where("error is null").select(
+        key, F.col("rows").alias("row_count"), F.col("columns").cast("int").alias("column_count"), F.col("duplicate_rows").alias("duplicate_row_count")
+    )
 
 
 def quality(files: DataFrame, key: str = KEY) -> DataFrame:
     """Per readable file: score, missing cells, completeness, duplicate share, issue codes."""
-    q = qops.quality_columns(counts(profile_files(files, key), key), key)
+    q = qops.quality_columns(fp.table_counts(files, key).where("error is null"), key)
     return q.select(
         key,
         "score",
@@ -199,64 +97,69 @@ def quality(files: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def issues(files: DataFrame, key: str = KEY) -> DataFrame:
-    q = qops.quality_columns(counts(profile_files(files, key), key), key)
+    q = qops.quality_columns(fp.table_counts(files, key).where("error is null"), key)
     return q.select(key, F.inline("issues"))
 
 
-def _preview_records(profiled: DataFrame) -> Column:
-    types = F.transform(F.col("columns"), lambda s: s["kind"])
-    names = F.col("header")
+def _preview_records() -> Column:
+    """The first records of a typed file as JSON objects."""
     positions = F.sequence(F.lit(0), F.col("column_count") - 1)
 
     def record(r):
         pairs = F.transform(
             positions,
             lambda j: F.concat(
-                F.regexp_replace(F.to_json(F.array(F.get(names, j))), r"^\[|\]$", ""),
+                F.regexp_replace(F.to_json(F.array(F.get("header", j))), r"^\[|\]$", ""),
                 F.lit(":"),
-                fc.json_cell(F.get(types, j), F.get(r, j)),
+                fc.json_cell(F.get("kinds", j), F.get(r, j)),
             ),
         )
         return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
 
-    return F.transform(F.slice(F.col("rows"), 1, PREVIEW_ROWS), record)
+    return F.transform(F.slice("rows", 1, PREVIEW_ROWS), record)
 
 
 def previews(files: DataFrame, key: str = KEY) -> DataFrame:
     """First five data records of each readable file as typed JSON objects."""
-    profiled = profile_files(files, key)
-    return profiled.select(key, F.posexplode(_preview_records(profiled)).alias("position", "record")).select(
+    return fp.typed_files(files, key).select(key, F.posexplode(_preview_records()).alias("position", "record")).select(
         key, (F.col("position") + 1).cast("int").alias("position"), "record"
     )
 
 
 def nested_profiles(files: DataFrame, key: str = KEY) -> DataFrame:
-    """The full profile of every readable file, nested as the profile service returns it."""
-    profiled = profile_files(files, key)
-    q = qops.quality_columns(counts(profiled, key), key).select(
-        key, F.struct("score", "missing_cell_count", "completeness_percentage", "duplicate_percentage", "issues")
-        .alias("quality")
+    """The full profile of every file, nested as the profile service returns it, or its ``error`` alone."""
+    profiled = fp.profiles(files, key, ("preview", _preview_records()))
+    missing = F.aggregate("columns", F.lit(0).cast("bigint"), lambda a, s: a + s["missing_count"])
+    table = profiled.select(
+        "*", F.col("row_count").alias("rows"), F.col("column_count").cast("bigint").alias("_width"), missing.alias("missing_cells"),
+        F.col("duplicate_row_count").alias("duplicate_rows"),
+    )
+    measured = qops.quality_columns(
+        table.select(key, "error", "header", "preview", F.col("columns").alias("_columns"), "rows", F.col("_width").alias("columns"), "missing_cells", "duplicate_rows"),
+        key, "error", "preview", "_columns",
     )
     cols = F.transform(
-        F.col("columns"),
+        F.col("_columns"),
         lambda s: F.struct(
             s["name"].alias("name"),
             s["data_type"].alias("data_type"),
             s["missing_count"].alias("missing_count"),
-            share(s["missing_count"], F.col("row_count")).alias("missing_percentage"),
+            share(s["missing_count"], F.col("rows")).alias("missing_percentage"),
             s["unique_count"].alias("unique_count"),
             s["numeric_statistics"].alias("numeric_statistics"),
         ),
     )
-    body = profiled.withColumn("preview", _preview_records(profiled)).select(
+    quality_ = F.struct("score", "missing_cell_count", "completeness_percentage", "duplicate_percentage", "issues")
+    return measured.select(
         key,
-        "row_count",
-        F.col("column_count").cast("bigint").alias("column_count"),
+        "error",
+        F.col("rows").alias("row_count"),
+        F.col("columns").alias("column_count"),
         "duplicate_row_count",
-        F.coalesce(cols, F.array()).alias("columns"),
+        cols.alias("columns"),
         "preview",
+        F.when(F.col("error").isNull(), quality_).alias("quality"),
     )
-    return body.join(q, key)
 
 
 # -- jobs over the stored-file table ------------------------------------------
@@ -335,50 +238,38 @@ def catalog_quality(spark: SparkSession, root: str) -> DataFrame:
     return cat.join(q, KEY).select("id", "original_filename", "score", "completeness_percentage", "duplicate_percentage")
 
 
-def _file_outcomes(files: DataFrame) -> DataFrame:
-    """Per stored file: readability error, and shape and score when readable."""
-    v = validate(files)
-    q = qops.quality_columns(counts(profile_files(files)), KEY).select(
-        KEY, F.col("rows").alias("row_count"), F.col("columns").cast("int").alias("column_count"), "score"
-    )
-    return v.join(q, KEY, "left").select(KEY, F.col("error").alias("file_error"), "row_count", "column_count", "score")
-
-
-def profile_request_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """Each distinct profile request with its dataset name and error, or shape and score."""
+def _requested(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Each distinct profile request with its dataset's name, and the files that these requests are for."""
     from tabprofile.plans import catalog as C
 
     cat = read_table(spark, root, "dataset_catalog")
     resolved = C.resolve(read_table(spark, root, "profile_requests"), cat, read_table(spark, root, "stored_files"))
-    names = cat.select(F.col("id").alias("dataset_id"), "original_filename")
-    out = resolved.join(names, "dataset_id", "left").join(_file_outcomes(_stored(spark, root)), KEY, "left")
-    error = F.coalesce("error", F.when(F.col("ready"), F.col("file_error")))
-    ok = error.isNull()
-    return out.select(
+    named = resolved.join(cat.select(F.col("id").alias("dataset_id"), "original_filename"), "dataset_id", "left")
+    return named, _stored(spark, root).join(resolved.where("ready").select(KEY), KEY, "left_semi")
+
+
+def profile_request_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct profile request with its dataset name and error, or shape and score."""
+    requests, files = _requested(spark, root)
+    measured = qops.quality_columns(fp.table_counts(files, KEY), KEY, "error").select(
+        KEY, F.col("error").alias("file_error"), F.col("rows").alias("row_count"), F.col("columns").cast("int").alias("column_count"), "score"
+    )
+    error = F.coalesce("error", "file_error")
+    return requests.join(measured, KEY, "left").select(
         "request_id", "dataset_id", "original_filename", error.alias("error"),
-        F.when(ok, F.col("row_count")).alias("row_count"),
-        F.when(ok, F.col("column_count")).alias("column_count"),
-        F.when(ok, F.col("score")).alias("score"),
+        *[F.when(error.isNull(), F.col(c)).alias(c) for c in ("row_count", "column_count", "score")],
     )
 
 
 def serve_profile_requests(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct profile request with the nested profile of its file, or the error."""
-    from tabprofile.plans import catalog as C
-
-    cat = read_table(spark, root, "dataset_catalog")
-    resolved = C.resolve(read_table(spark, root, "profile_requests"), cat, read_table(spark, root, "stored_files"))
-    names = cat.select(F.col("id").alias("dataset_id"), "original_filename")
-    files = _stored(spark, root)
-    v = validate(files).select(KEY, F.col("error").alias("file_error"))
-    prof = nested_profiles(files)
+    requests, files = _requested(spark, root)
     profile = F.struct(
         "dataset_id", "original_filename", "row_count", "column_count", "duplicate_row_count", "columns",
         "preview", "quality",
     )
-    out = resolved.join(names, "dataset_id", "left").join(v, KEY, "left").join(prof, KEY, "left")
-    error = F.coalesce("error", F.when(F.col("ready"), F.col("file_error")))
-    return out.select(
+    error = F.coalesce("error", "file_error")
+    return requests.join(nested_profiles(files).withColumnRenamed("error", "file_error"), KEY, "left").select(
         "request_id", "dataset_id", error.alias("error"), F.when(error.isNull(), profile).alias("profile")
     )
 
@@ -389,11 +280,8 @@ def profile_stored_files(spark: SparkSession, root: str) -> DataFrame:
     Profiles go to ``profiles`` under this job's folder in the shared work
     area, overwritten on each run; the written table is returned.
     """
-    files = _stored(spark, root)
-    v = validate(files).select(KEY, "error")
-    out = v.join(nested_profiles(files), KEY, "left")
     path = f"{job_folder(spark, 'profile_stored_files', root)}/profiles"
-    out.write.mode("overwrite").parquet(path)
+    nested_profiles(_stored(spark, root)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -409,7 +297,9 @@ def typed_cells(files: DataFrame, key: str = KEY) -> DataFrame:
     ``text`` is the unquoted cell (null when missing), ``number`` its numeric
     value in numeric columns and ``flag`` its truth value in boolean ones.
     """
-    prof = profile_files(files, key)
+    typed = fp.typed_files(files, key).where("error is null")
+    named = F.transform("header", lambda name, i: F.struct(i.alias("column_position"), name.alias("name"), F.get("kinds", i).alias("kind")))
+    prof = staged(typed, key, "rows", named.alias("columns"))
     records = F.when(F.size("rows") > 0, F.col("rows"))
     # A file without data records keeps one row per column, without a row number.
     per_record = prof.select(key, "columns", F.posexplode_outer(records).alias("_i", "_fields"))
@@ -418,7 +308,7 @@ def typed_cells(files: DataFrame, key: str = KEY) -> DataFrame:
         (F.col("_i") + 1).cast("bigint").alias("row_number"),
         F.inline(F.transform("columns", lambda c: F.struct(
             c["column_position"].alias("column_position"), c["name"].alias("name"),
-            c["data_type"].alias("data_type"), c["kind"].alias("_kind"), F.get(F.col("_fields"), c["column_position"]).alias("_raw"),
+            fc.label(c["kind"]).alias("data_type"), c["kind"].alias("_kind"), F.get(F.col("_fields"), c["column_position"]).alias("_raw"),
         ))),
     )
     raw, dtype = F.col("_raw"), F.col("data_type")

@@ -2,9 +2,9 @@
 
 Stored files arrive as rows ``(stored_filename, content)``.  Each file is
 parsed within its own row by built-in regular-expression and higher-order
-functions, so parsing needs no shuffle, no Python and no file system: every
-task reads whole files independently.  Files are bounded by the upload size
-limit, which bounds the arrays one row holds.
+functions; only the repair of header names is a Python function.  Every task
+reads whole files independently.  Files are bounded by the upload size limit,
+which bounds the arrays one row holds.
 
 Parsing rules (the dialect of the profile service):
 
@@ -66,7 +66,6 @@ FALSE_WORDS = ["False", "FALSE", "false"]
 INTEGER = r"^[+-]?[0-9]+\z"
 DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 INFINITY = r"(?i)^[+-]?inf(?:inity)?\z"
-INT64_MIN, INT64_MAX = -(2**63), 2**63 - 1
 UINT64_MAX = 2**64 - 1
 
 
@@ -127,13 +126,15 @@ def repaired_names(raw: Column) -> Column:
     return apply(raw)
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Deal files evenly to tasks.
+def spread(files: DataFrame, *key: str) -> DataFrame:
+    """Deal files to tasks, by their key.
 
     Parsing takes far longer than moving the bytes, and many small files share
-    one Parquet row group, which a single task would read and parse alone.
+    one Parquet row group, which a single task would read and parse alone.  This
+    is the only shuffle of a file's profile: whatever is grouped by file or by
+    parts of a file later is already in one place.
     """
-    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
 def parse_files(files: DataFrame, content: str = "content") -> DataFrame:
@@ -145,7 +146,7 @@ def parse_files(files: DataFrame, content: str = "content") -> DataFrame:
     and ``rows`` are null for unreadable files.
     """
     keep = [c for c in files.columns if c != content]
-    files = spread(files)
+    files = spread(files, *keep)
     text = decoded_text(F.col(content))
     checked = files.select(
         *keep,
