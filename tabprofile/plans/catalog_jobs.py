@@ -31,3 +31,13 @@ def register_datasets(spark: SparkSession, root: str) -> DataFrame:
     return ingest.register_datasets(
         read_table(spark, root, "register_requests"), read_table(spark, root, "dataset_catalog"), area
     )
+
+
+def upload_csv_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Readability of every accepted upload, recorded with its catalog entry.
+
+    Uploads that aren't in the catalog yet are ingested first.
+    """
+    ingest_uploads(spark, root)
+    checked = ingest.record_readability(read_table(spark, root, "uploads"), job_folder(spark, "ingest_uploads", root))
+    return checked.select("upload_id", "valid", "error")

@@ -4,7 +4,8 @@ Both jobs append to a catalog area: a folder holding the tables the jobs own.
 
 * ``store``: stored files ``stored_filename, modified_at, content``;
 * ``catalog``: new entries ``id, original_filename, stored_filename,
-  content_type, size_bytes, load_error``;
+  content_type, size_bytes``;
+* ``readability``: whether each stored upload is a readable CSV table;
 * ``quarantine``: rejected inputs with their error;
 * ``outcomes``: one row per processed input, the ledger that makes reruns
   idempotent.
@@ -26,12 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tabprofile.functions import names as N
+from tabprofile.plans.stored_files import validate
 from tabprofile.plans.uploads import accepted_uploads, admission
 
 CATALOG_SCHEMA = (
     "id bigint, original_filename string, stored_filename string, content_type string, "
     "size_bytes bigint"
 )
+READABILITY_SCHEMA = "upload_id bigint, stored_filename string, valid boolean, error string"
 STORE_SCHEMA = "stored_filename string, modified_at timestamp, content binary"
 
 FILENAME_REQUIRED = "original_filename is required"
@@ -156,6 +159,26 @@ def registration_error() -> F.Column:
     )
 
 
+def record_readability(uploads: DataFrame, area: str, limit: int = N.MAX_UPLOAD_BYTES) -> DataFrame:
+    """Check the contents of accepted uploads and keep each result with its catalog entry.
+
+    Uploads that have a result aren't read again.  Returns the results of the given uploads.
+    """
+    spark, path = uploads.sparkSession, f"{area}/readability"
+    known = read_or_empty(spark, path, READABILITY_SCHEMA)
+    todo = accepted_uploads(uploads, limit).select("upload_id", "content").join(known.select("upload_id"), "upload_id", "left_anti")
+    validate(todo, "upload_id").select("upload_id", N.stored_name("upload_id").alias("stored_filename"), "valid", "error").write.mode("append").parquet(path)
+    return spark.read.schema(READABILITY_SCHEMA).parquet(path).join(uploads.select("upload_id"), "upload_id", "left_semi")
+
+
+def catalog_entries(spark: SparkSession, area: str) -> DataFrame:
+    """Entries made in a catalog area with ``valid`` and ``load_error``; both are null before the file was checked."""
+    checked = read_or_empty(spark, f"{area}/readability", READABILITY_SCHEMA)
+    return read_or_empty(spark, f"{area}/catalog", CATALOG_SCHEMA).join(
+        checked.select("stored_filename", "valid", F.col("error").alias("load_error")), "stored_filename", "left"
+    )
+
+
 def register_datasets(requests: DataFrame, base_catalog: DataFrame, area: str) -> DataFrame:
     """Validate registration requests and catalog each valid one without a file."""
     spark = requests.sparkSession

@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprofile.functions import names as N
-from tabprofile.plans import stored_files as S
-from tabprofile.session import job_folder
 from tabprofile.sources.tables import read_table
 
 
@@ -58,15 +56,3 @@ def upload_rejection_counts(spark: SparkSession, root: str) -> DataFrame:
     return adm.groupBy(F.coalesce("error", F.lit("accepted")).alias("outcome")).agg(
         F.count(F.lit(1)).cast("bigint").alias("uploads")
     )
-
-
-def upload_csv_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Readability of every accepted upload's content.
-
-    The results are written beside the catalog, each with the stored name that
-    its catalog entry has, and returned from there.
-    """
-    path = f"{job_folder(spark, 'upload_csv_validation', root)}/readability"
-    checked = S.validate(accepted_uploads(read_table(spark, root, "uploads")).select("upload_id", "content"), key="upload_id")
-    checked.withColumn("stored_filename", N.stored_name("upload_id")).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("upload_id", "valid", "error")
