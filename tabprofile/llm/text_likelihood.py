@@ -160,9 +160,8 @@ class Level:
 class Escapes:
     """How often a byte was new to a context, by the context's occurrences and different bytes so far."""
 
-    def __init__(self, new: np.ndarray | None = None, all: np.ndarray | None = None):
-        shape = (64, 10)
-        self.new, self.all = (np.zeros(shape) if a is None else a.reshape(shape) for a in (new, all))
+    def __init__(self):
+        self.new, self.all = np.zeros((64, 10)), np.zeros((64, 10))
 
     @staticmethod
     def _place(total: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -230,7 +229,8 @@ def _statistics(deep: dict[bytes, int]):
             yield summed(code[weight > 0], weight[weight > 0], "short")
         escapes = learn_escapes(own, deep)
         for kind, table in (("new", escapes.new), ("all", escapes.all)):
-            yield batch(np.arange(table.size), table.ravel().astype(np.int64), kind, None)
+            some = np.flatnonzero(table)
+            yield batch(some, table.ravel()[some].astype(np.int64), kind, None)
         done = set()
         for word in {w: None for w in (own.words[:1] + own.words[-1:]) if w in deep}:
             rows = np.arange(len(own.words))
@@ -347,8 +347,10 @@ def learn_words(docs: DataFrame, text: Column, learn: Column) -> DataFrame:
     none = found[:0]
     grams = tables.get("short", none)
     short = ShortContexts(grams["code"].to_numpy(np.int64), grams["n"].to_numpy(np.float64))
-    new, all_ = (tables.get(t, none).sort_values("code")["n"].to_numpy(np.float64) for t in ("new", "all"))
-    escapes = Escapes(new, all_) if len(new) else Escapes()
+    escapes = Escapes()
+    for name, table in (("new", escapes.new), ("all", escapes.all)):
+        counts = tables.get(name, none)
+        table.ravel()[counts["code"].to_numpy(np.int64)] = counts["n"].to_numpy(np.float64)
     shared: dict[bytes, np.ndarray] = {}
     for prefix, code, n in tables.get("border", none)[["prefix", "code", "n"]].itertuples(index=False):
         shared.setdefault(bytes(prefix), np.zeros(SYMBOLS))[code] = n
