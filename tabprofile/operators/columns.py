@@ -101,22 +101,60 @@ def distinct_key(name: str, dtype: T.DataType) -> Column:
     return c
 
 
+# Values that one bitmap of Spark's bitmap functions covers, and the most bitmaps
+# a column may take: together they bound an aggregation buffer to 64 KiB a column.
+BITMAP_VALUES, BITMAPS = 32768, 16
+
+
+def _as_number(name: str, dtype: T.DataType) -> Column | None:
+    """The value as a whole number, where its type is one underneath; else None."""
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(F.col(name)).cast("bigint")
+    if isinstance(dtype, (T.BooleanType, *INTEGRAL_TYPES)):
+        return F.col(name).cast("bigint")
+    return None
+
+
+def _bitmap_starts(df: DataFrame) -> dict[str, tuple[int, int]]:
+    """Smallest value and number of bitmaps for each column whose values lie close together."""
+    numbers = {f.name: _as_number(f.name, f.dataType) for f in df.schema.fields}
+    numbers = {name: number for name, number in numbers.items() if number is not None}
+    if not numbers:
+        return {}
+    ends = df.agg(*[end(number) for number in numbers.values() for end in (F.min, F.max)]).first()
+    known = {name: (ends[2 * i], ends[2 * i + 1]) for i, name in enumerate(numbers)}
+    needed = {name: (low, (high - low) // BITMAP_VALUES + 1) for name, (low, high) in known.items() if low is not None}
+    return {name: (low, count) for name, (low, count) in needed.items() if count <= BITMAPS}
+
+
+def _marked_values(number: Column, low: int, bitmaps: int) -> Column:
+    """Distinct values of ``number`` from ``low`` on, counted by marking each in a bitmap."""
+    place = number - F.lit(low).cast("bigint")
+    within = lambda i: F.when(F.floor(place / BITMAP_VALUES) == i, place % BITMAP_VALUES)
+    return sum((F.bitmap_count(F.bitmap_construct_agg(within(i))) for i in range(bitmaps)), F.lit(0).cast("bigint"))
+
+
 def unique_counts(df: DataFrame) -> DataFrame:
     """Per column: ``unique_count``, exact distinct non-missing values.
 
-    Spark plans several distinct counts as one ``Expand`` followed by a partial
-    aggregation keyed on (column, value), so every map task ships each distinct
-    value once and a hot value never piles up in one reducer.
+    Whole numbers, dates and booleans that span at most half a million values are
+    marked in bitmaps: one pass over the rows as they are, and buffers of a fixed
+    size.  For all other columns Spark plans the distinct counts as one ``Expand``
+    followed by a partial aggregation keyed on (column, value), so every map task
+    ships each distinct value once and a hot value never piles up in one reducer.
     """
-    per_col = _per_column(
-        df,
-        {
-            "unique_count": lambda pos, f: F.count_distinct(
-                distinct_key(f.name, f.dataType)
-            ).cast("bigint")
-        },
-    )
-    return df.agg(per_col.alias("_cols")).select(F.inline("_cols"))
+    starts = _bitmap_starts(df)
+
+    def counted(names: list[str], count) -> DataFrame:
+        fields = [(i, f) for i, f in enumerate(df.schema.fields) if f.name in names]
+        structs = [F.struct(F.lit(i).cast("int").alias("position"), F.lit(f.name).alias("name"), count(f).cast("bigint").alias("unique_count")) for i, f in fields]
+        return df.agg(F.array(*structs).alias("_cols")).select(F.inline("_cols"))
+
+    marked = lambda f: _marked_values(_as_number(f.name, f.dataType), *starts[f.name])
+    listed = lambda f: F.count_distinct(distinct_key(f.name, f.dataType))
+    others = [c for c in df.columns if c not in starts]
+    parts = ([counted(list(starts), marked)] if starts else []) + ([counted(others, listed)] if others else [])
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def sketch_key(name: str, dtype: T.DataType) -> Column:

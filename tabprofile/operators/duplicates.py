@@ -1,9 +1,13 @@
 """Duplicate rows: rows equal in every column to an earlier row.
 
-Rows are grouped on their actual values (never on a hash), after NaN is turned
-into null so that missing equals missing.  A group of ``k`` equal rows adds
-``k - 1`` duplicates.  The grouping is a single shuffle whose partial
-aggregation collapses repeated rows inside each map task first, so even a
+NaN is turned into null first, so that missing equals missing.  A group of ``k``
+equal rows adds ``k - 1`` duplicates.
+
+Most rows of a large table are unique, and shuffling them whole to find that out
+is the main cost.  So every row is reduced to a 128-bit fingerprint, and only
+fingerprints are grouped.  Rows whose fingerprint occurs once have no equal.  The
+others are grouped on their actual values, so a clash of fingerprints changes no
+result.  Both groupings collapse repeated rows inside each map task, so even a
 group holding a third of the table reaches its reducer as one row per task.
 """
 
@@ -16,6 +20,9 @@ from pyspark.sql import types as T
 from tabprofile.functions.missing import nan_to_null_column
 from tabprofile.functions.rounding import share
 
+# Fingerprints that are looked up apart from the others because they occur most often.
+FREQUENT = 1000
+
 
 def comparable_column(f: T.StructField) -> Column:
     """The column as compared for row equality: NaN as null, maps as sorted entries."""
@@ -35,9 +42,58 @@ def row_groups(df: DataFrame, count_col: str = "occurrences") -> DataFrame:
     return df.select(*cols).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
 
 
+def _contains_map(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.ArrayType):
+        return _contains_map(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return any(_contains_map(f.dataType) for f in dtype.fields)
+    return isinstance(dtype, T.MapType)
+
+
+def with_fingerprint(df: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The rows as compared, with two 64-bit hashes of them and the hashes' names.
+
+    Hashes skip nulls, so every value is hashed with a flag that says whether it is
+    there.  Maps have no hash; rows that differ in nothing else share a fingerprint.
+    """
+    rows = df.select(*[comparable_column(f) for f in df.schema.fields])
+    prefix = "_print"
+    while any(c.lower().startswith(prefix) for c in df.columns):
+        prefix = "_" + prefix
+    hashed = [F.col(f.name) for f in df.schema.fields if not _contains_map(f.dataType)]
+    parts = [part for c in hashed for part in (c.isNull(), c)]
+    names = [f"{prefix}_high", f"{prefix}_low"]
+    hashes = F.xxhash64(F.lit(1), *parts), F.xxhash64(F.lit(2), *reversed(parts))
+    return rows.withColumns(dict(zip(names, hashes))), names
+
+
+def _repeated_rows(rows: DataFrame, names: list[str], prints: DataFrame) -> DataFrame:
+    """The rows whose fingerprint occurs at least twice in ``prints``.
+
+    The most frequent fingerprints are looked up in a table of at most ``FREQUENT``
+    rows that every task holds, so no task of the other lookup gets more than that
+    fraction of the table for one fingerprint.
+    """
+    repeated = prints.where(F.col("_k") >= 2).select(*names, "_k")
+    frequent = repeated.orderBy(F.desc("_k"), *names).limit(FREQUENT).select(*names)
+    others = repeated.join(F.broadcast(frequent), names, "left_anti").select(*names)
+    found = [rows.join(F.broadcast(frequent), names, "left_semi"), rows.join(others, names, "left_semi")]
+    return found[0].unionByName(found[1]).drop(*names)
+
+
+def _by_fingerprint(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Each fingerprint with its number of rows ``_k`` and their missing cells ``_missing``."""
+    missing = missing_in_row(rows.drop(*names)).cast("bigint")
+    return rows.select(*names, missing.alias("_missing")).groupBy(*names).agg(
+        F.count(F.lit(1)).alias("_k"), F.sum("_missing").alias("_missing")
+    )
+
+
 def duplicate_row_groups(df: DataFrame) -> DataFrame:
     """Each distinct row occurring at least twice, with ``occurrences``."""
-    return row_groups(df).where(F.col("occurrences") >= 2)
+    rows, names = with_fingerprint(df)
+    repeated = _repeated_rows(rows, names, _by_fingerprint(rows, names))
+    return repeated.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") >= 2)
 
 
 def missing_in_row(df: DataFrame) -> Column:
@@ -49,16 +105,18 @@ def missing_in_row(df: DataFrame) -> Column:
 def table_counts(df: DataFrame) -> DataFrame:
     """One row: ``rows``, ``columns``, ``missing_cells`` and ``duplicate_rows``.
 
-    Everything comes from one grouping of the rows: row and missing-cell
-    counts are weighted sums over the groups, duplicates are ``sum(k - 1)``.
+    Row and missing-cell counts are sums over the fingerprints, duplicates are
+    ``sum(k - 1)`` over the groups of equal rows.
     """
-    groups = row_groups(df, "_k")
-    k = F.col("_k")
-    return groups.agg(
-        F.coalesce(F.sum(k), F.lit(0)).cast("bigint").alias("rows"),
-        F.lit(len(df.columns)).cast("bigint").alias("columns"),
-        F.coalesce(F.sum(k * missing_in_row(groups.drop("_k"))), F.lit(0)).cast("bigint").alias("missing_cells"),
-        F.coalesce(F.sum(k - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
+    rows, names = with_fingerprint(df)
+    prints = _by_fingerprint(rows, names)
+    nothing = F.lit(0).cast("bigint")
+    cells = prints.select(F.col("_k").alias("rows"), F.col("_missing").alias("missing_cells"), nothing.alias("duplicate_rows"))
+    groups = _repeated_rows(rows, names, prints).groupBy(*df.columns).agg((F.count(F.lit(1)) - 1).alias("duplicate_rows"))
+    copies = groups.select(nothing.alias("rows"), nothing.alias("missing_cells"), "duplicate_rows")
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name)
+    return cells.unionByName(copies).agg(*map(total, ("rows", "missing_cells", "duplicate_rows"))).select(
+        "rows", F.lit(len(df.columns)).cast("bigint").alias("columns"), "missing_cells", "duplicate_rows"
     )
 
 
