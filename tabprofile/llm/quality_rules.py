@@ -71,11 +71,28 @@ def text_statistics(docs: DataFrame, text: str = "text", keep: tuple[str, ...] =
     def repeated(x: Column, i: Column) -> Column:
         return F.coalesce(equal(x, F.get("_keys", i - 1)), F.lit(False)) | F.coalesce(equal(x, F.get("_keys", i + 1)), F.lit(False))
 
-    found = staged(
+    def clashes(x: Column, i: Column) -> Column:
+        before = F.get("_keys", i - 1)
+        return (i > 0) & (x.bitwiseXOR(before).between(0, POSITION)) & ~equal(x, before)
+
+    # Equal windows lie next to each other unless another window has their hash.
+    # Such texts, and those with too many words for a position, sort the words themselves.
+    sorted_windows = F.sort_array(F.transform(starts, lambda i: F.struct(*[at(i + k).alias(f"w{k}") for k in range(WINDOW)], i.cast("long").alias("at"))))
+    marked = staged(
         keyed,
         *done,
+        "_words",
+        "_keys",
+        F.when((F.size("_words") > POSITION) | F.exists(F.transform("_keys", clashes), lambda clash: clash), sorted_windows).alias("_sorted"),
+    )
+    same = lambda x, y: F.coalesce(reduce(lambda a, b: a & b, [x[f"w{k}"] == y[f"w{k}"] for k in range(WINDOW)]), F.lit(False))
+    twice = F.filter("_sorted", lambda x, i: same(x, F.get("_sorted", i - 1)) | same(x, F.get("_sorted", i + 1)))
+    by_hash = F.transform(F.filter("_keys", repeated), lambda x: x.bitwiseAND(F.lit(POSITION)))
+    found = staged(
+        marked,
+        *done,
         F.size("_words").cast("long").alias("n_words"),
-        F.sort_array(F.transform(F.filter("_keys", repeated), lambda x: x.bitwiseAND(F.lit(POSITION)))).alias("_repeats"),
+        F.sort_array(F.when(F.col("_sorted").isNull(), by_hash).otherwise(F.transform(twice, lambda x: x["at"]))).alias("_repeats"),
     )
     fresh = F.transform("_repeats", lambda p, i: F.least(F.lit(WINDOW), F.coalesce(F.get("_repeats", i + 1) - p, F.lit(WINDOW))).cast("long"))
     return found.select(*done, "n_words", F.aggregate(fresh, F.lit(0).cast("long"), lambda a, x: a + x).alias("n_repeat_words"))

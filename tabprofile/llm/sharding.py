@@ -2,9 +2,10 @@
 
 Records are ordered by a hash of their text, so that equal texts lie next to each
 other.  A size-weighted sample of these keys gives quantile boundaries that cut
-the order into ranges of about the same number of bytes.  A range that turns out
-overfull, because one text is very frequent, is subdivided: the records of frequent
-texts are dealt out one by one, all others stay with their equals.
+the order into ranges of about the same number of bytes.  Records of very frequent
+texts are ordered by a hash of their own instead, which spreads them over all ranges;
+all others stay with their equals.  A range that turns out overfull, in bytes or in
+records, is subdivided.
 Ranges are sorted independently; running totals over the small table of ranges
 then place every record exactly in the whole order, which is cut into shards.
 """
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 
 from tabprofile.llm.columns import checkpointed, unit_hash
 
+# A range has at most 1/32 of a shard's bytes and about five million records.
 RANGES_PER_SHARD = 32
+ROWS_PER_RANGE = 5_000_000
 SAMPLES_PER_RANGE = 64
 # Equal texts stay in one shard if together they take at most this share of it.
 WHOLE_GROUP = 0.01
@@ -37,13 +40,12 @@ def _range_of(splitters: list[int]):
     return number
 
 
-def splitters(records: DataFrame, ranges: int) -> list[int]:
-    """Quantile boundaries of ``key`` weighted by ``size``, from a bounded sample.
+def splitters(records: DataFrame, ranges: int, total: int) -> list[int]:
+    """Quantile boundaries of ``key`` weighted by ``size``, which adds up to ``total``, from a sample.
 
     A record is drawn with a chance in proportion to its size, about
-    ``SAMPLES_PER_RANGE`` records for each range whatever the table's size.
+    ``SAMPLES_PER_RANGE`` records for each range.
     """
-    total = records.agg(F.sum("size")).first()[0] or 0
     wanted = ranges * SAMPLES_PER_RANGE
     drawn = records.where(unit_hash(F.col("key"), F.col("tie"), F.lit("sample")) * F.lit(float(total)) < F.col("size") * F.lit(float(wanted)))
     keys = np.sort(np.array([r["key"] for r in drawn.select("key").collect()], np.int64))
@@ -73,24 +75,21 @@ def shard(docs: DataFrame, shards: int, id: str = "doc_id", text: str = "text")
             F.xxhash64(raw, F.col(text).isNull()).alias("key"),
         ).withColumn("tie", F.xxhash64("id", F.lit("tie")))
     )
-    ranges = shards * RANGES_PER_SHARD
-    cut = splitters(records, ranges)
-    ranged = records.withColumn("range", _range_of(cut)("key") if cut else F.lit(0))
-
-    filled = ranged.groupBy("range").agg(F.sum("size").alias("bytes"))
-    total = filled.agg(F.sum("bytes")).first()[0] or 1
-    overfull = {r["range"]: r["parts"] for r in filled.select("range", F.ceil(F.col("bytes") * ranges / F.lit(total)).cast("int").alias("parts")).where("parts > 2").collect()}
-    whole = WHOLE_GROUP * total / shards
-    divided = ranged.withColumn("part", F.lit(0))
-    if overfull:
-        parts = F.coalesce(F.create_map(*[F.lit(x) for pair in overfull.items() for x in pair])[F.col("range")], F.lit(1))
-        # At most 1 / WHOLE_GROUP texts a shard are that frequent.
-        sizes = ranged.where(F.col("range").isin(list(overfull))).groupBy("key").agg(F.sum("size").alias("bytes"))
-        frequent = sizes.where(F.col("bytes") > whole).select("key", F.lit(True).alias("frequent"))
-        dealt_by = F.when(F.col("frequent"), F.col("tie")).otherwise(F.col("key"))
-        divided = ranged.join(F.broadcast(frequent), "key", "left").withColumn(
-            "part", F.floor(unit_hash(dealt_by, F.lit("part")) * parts).cast("int")
-        ).drop("frequent")
+    rows, total = records.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(1))).first()
+    ranges = max(shards * RANGES_PER_SHARD, rows // ROWS_PER_RANGE)
+    # That frequent are at most 1 / WHOLE_GROUP texts a shard and one a range.
+    groups = records.groupBy("key").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
+    frequent = groups.where((F.col("bytes") > WHOLE_GROUP * total / shards) | (F.col("n") > max(rows / ranges, 1))).select("key", F.lit(True).alias("frequent"))
+    spread = records.join(F.broadcast(frequent), "key", "left").withColumn("key", F.when(F.col("frequent"), F.col("tie")).otherwise(F.col("key"))).drop("frequent")
+    keyed = checkpointed(spread)
+    cut = splitters(keyed, ranges, total)
+    ranged = keyed.withColumn("range", _range_of(cut)("key") if cut else F.lit(0))
+
+    filled = ranged.groupBy("range").agg(F.greatest(F.sum("size") / F.lit(total), F.count("*") / F.lit(rows)).alias("share"))
+    overfull = filled.select("range", F.ceil(F.col("share") * ranges).cast("int").alias("parts")).where("parts > 2")
+    divided = ranged.join(F.broadcast(overfull), "range", "left").withColumn(
+        "part", F.floor(unit_hash(F.col("key"), F.lit("part")) * F.coalesce("parts", F.lit(1))).cast("int")
+    )
 
     within = Window.partitionBy("range", "part").orderBy("key", "tie", "size")
     placed = checkpointed(
@@ -112,13 +111,12 @@ def shard(docs: DataFrame, shards: int, id: str = "doc_id", text: str = "text")
         (F.col("bytes_before") + F.col("start")).alias("start"),
     )
 
-    # A small group of equal texts goes where its first record goes.
-    group = Window.partitionBy("range", "part", "key")
-    grouped = ordered.withColumn("first", F.min("start").over(group)).withColumn("group_bytes", F.sum("size").over(group))
-    small = F.col("group_bytes") <= F.lit(whole)
-    at = F.when(small, F.col("first")).otherwise(F.col("start"))
+    # A group of equal texts goes where its first record goes.
+    first = F.min("start").over(Window.partitionBy("range", "part", "key"))
     dealt = checkpointed(
-        grouped.select("id", "size", "text_crc32", "row", F.least(F.floor(at * shards / F.lit(total)), F.lit(shards - 1)).cast("int").alias("shard"))
+        ordered.withColumn("first", first).select(
+            "id", "size", "text_crc32", "row", F.least(F.floor(F.col("first") * shards / F.lit(total)), F.lit(shards - 1)).cast("int").alias("shard")
+        )
     )
     firsts = dealt.groupBy("shard").agg(F.min("row").alias("first_row"))
     return dealt.join(F.broadcast(firsts), "shard").select(

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabprofile.llm import licences, mixing, neighbours, sharding, url_filter
+from tabprofile.llm import licences, mixing, neighbours, queries, sharding, url_filter
 from tabprofile.llm.licence_texts import TEXTS
 
 
@@ -39,6 +39,16 @@ def test_copies_stay_together_beside_a_frequent_text(spark):
     assert max(sizes.values()) - min(sizes.values()) < 0.03 * sum(sizes.values()) / 8
 
 
+def test_empty_texts_are_spread_over_shards(spark):
+    rows = [(i, "" if i % 2 else f"{i} " * 30) for i in range(12_000)]
+    got = sharding.shard(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect()
+    empty, sizes = Counter(r["shard"] for r in got if r["size"] == 1), Counter()
+    for r in got:
+        sizes[r["shard"]] += r["size"]
+    assert len(got) == len(rows) and sorted(empty) == list(range(8)) and max(empty.values()) < 2 * min(empty.values())
+    assert max(sizes.values()) - min(sizes.values()) < 0.03 * sum(sizes.values()) / 8
+
+
 def test_weights_meet_their_target():
     tokens = {"big": 8000, "mid": 1500, "small": 500, "none": 0}
     limited = mixing.weigh(tokens, most_repeats=2.0)
@@ -89,6 +99,37 @@ def test_rules_and_reputation_decide(spark):
     assert {r[name]["verdict"] for r in unlabelled.collect()} == {"allow"}
 
 
+def test_reputations_equal_posteriors_computed_by_hand(spark):
+    counts = {"a.one.co.uk": (9, 10), "b.one.co.uk": (1, 12), "two.co.uk": (0, 30), "x.three.com": (20, 25), "four.com": (2, 40), "five.city.kawasaki.jp": (3, 4)}
+    rows = [(host, i < bad) for host, (bad, n) in counts.items() for i in range(n)]
+    suffixes = ["co.uk", "city.kawasaki.jp"]
+    got = {(r["level"], r["name"]): r for r in url_filter.reputations(spark.createDataFrame(rows, "host string, bad boolean"), 2.0, suffixes).collect()}
+
+    parts = {"a.one.co.uk": ("one.co.uk", "co.uk"), "b.one.co.uk": ("one.co.uk", "co.uk"), "two.co.uk": ("two.co.uk", "co.uk"), "x.three.com": ("three.com", "com"), "four.com": ("four.com", "com"), "five.city.kawasaki.jp": ("five.city.kawasaki.jp", "city.kawasaki.jp")}
+    means = {"": (sum(b for b, _ in counts.values()) + 1) / (sum(n for _, n in counts.values()) + 2)}
+    for level, name_of, above_of in (("suffix", lambda h: parts[h][1], lambda h: ""), ("domain", lambda h: parts[h][0], lambda h: parts[h][1]), ("host", lambda h: h, lambda h: parts[h][0])):
+        groups = defaultdict(lambda: [0, 0, 0.0])
+        for host, (bad, n) in counts.items():
+            group = groups[name_of(host)]
+            group[0], group[1], group[2] = group[0] + bad, group[1] + n, means[above_of(host)]
+        noise = sum(p * (1 - p) for _, _, p in groups.values())
+        seen = sum((b - n * p) ** 2 / n for b, n, p in groups.values())
+        rho = min(max((seen - noise) / sum((n - 1) * p * (1 - p) for _, n, p in groups.values()), 0.001), 0.5)
+        strength, means = 1 / rho - 1, {}
+        for name, (bad, n, p) in groups.items():
+            mean = means[name] = (bad + strength * p) / (n + strength)
+            bound = max(mean - 2 * math.sqrt(mean * (1 - mean) / (n + strength + 1)), 0)
+            assert (got[level, name]["bad_share"], got[level, name]["lower_bound"]) == (pytest.approx(mean), pytest.approx(bound))
+
+
+def test_pages_without_text_take_no_label(spark):
+    # Pages and labels made up for the test.
+    docs = spark.createDataFrame([(1, None), (2, " "), (3, "Fish &  chips")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0, 1), (2, 0, 1), (3, 0, 0)], "doc_id long, quality int, toxic int")
+    pages = spark.createDataFrame([("http://a/", None), ("http://b/", ""), ("http://c/", "<article><h1>T</h1><p>Fish &amp; chips</p></article>")], "url string, html string")
+    assert [tuple(r) for r in queries.page_outcomes(pages, docs, labels).collect()] == [("c", True)]
+
+
 def test_licence_notices_are_found(spark):
     draw = random.Random(4)
     line = lambda: " ".join("".join(draw.choices("abcdefg", k=5)) for _ in range(12)) + " the work is under the"
