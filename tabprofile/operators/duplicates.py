@@ -19,7 +19,10 @@ from pyspark.sql import types as T
 
 from tabprofile.functions.missing import nan_to_null_column
 from tabprofile.functions.rounding import share
+from tabprofile.session import shared_folder
 
+# The most fingerprints, of 16 bytes each, that are sent to every task.
+BROADCAST_PRINTS = 1_000_000
 # Fingerprints that are looked up apart from the others because they occur most often.
 FREQUENT = 1000
 
@@ -67,26 +70,34 @@ def with_fingerprint(df: DataFrame) -> tuple[DataFrame, list[str]]:
     return rows.withColumns(dict(zip(names, hashes))), names
 
 
+def _by_fingerprint(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Each fingerprint with its number of rows ``_k`` and their missing cells ``_missing``.
+
+    Written to the shared checkpoint folder: it is read several times, and is far
+    narrower than the table.
+    """
+    shared_folder(rows.sparkSession)
+    missing = missing_in_row(rows.drop(*names)).cast("bigint")
+    prints = rows.select(*names, missing.alias("_missing")).groupBy(*names)
+    return prints.agg(F.count(F.lit(1)).alias("_k"), F.sum("_missing").alias("_missing")).checkpoint()
+
+
 def _repeated_rows(rows: DataFrame, names: list[str], prints: DataFrame) -> DataFrame:
     """The rows whose fingerprint occurs at least twice in ``prints``.
 
-    The most frequent fingerprints are looked up in a table of at most ``FREQUENT``
-    rows that every task holds, so no task of the other lookup gets more than that
-    fraction of the table for one fingerprint.
+    Up to ``BROADCAST_PRINTS`` such fingerprints are sent to every task, so that no
+    row moves before it is known to matter.  Beyond that only the ``FREQUENT`` most
+    frequent ones are, and the others are joined by fingerprint: none of them holds
+    more than a thousandth of the table.
     """
-    repeated = prints.where(F.col("_k") >= 2).select(*names, "_k")
+    repeated = prints.where(F.col("_k") >= 2)
+    keys = repeated.select(*names)
+    if repeated.count() <= BROADCAST_PRINTS:
+        return rows.join(F.broadcast(keys), names, "left_semi").drop(*names)
     frequent = repeated.orderBy(F.desc("_k"), *names).limit(FREQUENT).select(*names)
-    others = repeated.join(F.broadcast(frequent), names, "left_anti").select(*names)
-    found = [rows.join(F.broadcast(frequent), names, "left_semi"), rows.join(others, names, "left_semi")]
-    return found[0].unionByName(found[1]).drop(*names)
-
-
-def _by_fingerprint(rows: DataFrame, names: list[str]) -> DataFrame:
-    """Each fingerprint with its number of rows ``_k`` and their missing cells ``_missing``."""
-    missing = missing_in_row(rows.drop(*names)).cast("bigint")
-    return rows.select(*names, missing.alias("_missing")).groupBy(*names).agg(
-        F.count(F.lit(1)).alias("_k"), F.sum("_missing").alias("_missing")
-    )
+    others = keys.join(F.broadcast(frequent), names, "left_anti")
+    found = rows.join(F.broadcast(frequent), names, "left_semi")
+    return found.unionByName(rows.join(F.broadcast(frequent), names, "left_anti").join(others, names, "left_semi")).drop(*names)
 
 
 def duplicate_row_groups(df: DataFrame) -> DataFrame:

@@ -22,10 +22,11 @@ def test_distinct_counts_of_near_and_far_values(spark):
 ROWS = [(1, None, 0.0), (1, None, -0.0), (None, 1, 0.0), (None, 1, float("nan")), (None, 1, None), (2, 2, 2.0)] + [(7, 7, 7.0)] * 50
 
 
-@pytest.mark.parametrize("frequent", [1, 1000])
+@pytest.mark.parametrize("broadcast", [0, 1000])
 @pytest.mark.parametrize("clash", [False, True])
-def test_duplicates_are_exact_whatever_the_fingerprints(spark, monkeypatch, frequent, clash):
-    monkeypatch.setattr(duplicates, "FREQUENT", frequent)
+def test_duplicates_are_exact_whatever_the_fingerprints(spark, monkeypatch, broadcast, clash):
+    monkeypatch.setattr(duplicates, "BROADCAST_PRINTS", broadcast)
+    monkeypatch.setattr(duplicates, "FREQUENT", 1)
     if clash:  # Every row gets the same fingerprint.
         monkeypatch.setattr(duplicates.F, "xxhash64", lambda *parts: F.lit(5).cast("bigint"))
     table = spark.createDataFrame(ROWS, "a int, _print_high int, c double")
@@ -42,6 +43,6 @@ def test_rows_that_differ_in_a_map_are_no_duplicates(spark):
 
 def test_unique_rows_are_not_shuffled_whole(spark):
     table = spark.range(100).select("id", F.repeat(F.lit("x"), 100).alias("wide"))
-    plan = duplicates._by_fingerprint(*duplicates.with_fingerprint(table))._jdf.queryExecution().executedPlan().toString()
-    exchange = next(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
-    assert "_print_high" in exchange and "wide" not in exchange
+    rows, names = duplicates.with_fingerprint(table)
+    found = duplicates._repeated_rows(rows, names, duplicates._by_fingerprint(rows, names))
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
