@@ -8,7 +8,7 @@ Both jobs append to a catalog area: a folder holding the tables the jobs own.
 * ``readability``: whether each stored upload is a readable CSV table;
 * ``quarantine``: rejected inputs with their error;
 * ``outcomes``: one row per processed input, the ledger that makes reruns
-  idempotent.
+  idempotent; a batch reads only the part with its own range of keys.
 
 Write order gives crash safety: a plan without content is computed once and
 written as ``pending``; then stored bytes, then catalog entries, then the
@@ -24,9 +24,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tabprofile.functions import names as N
+from tabprofile.plans import ledger
+from tabprofile.plans.ledger import read_or_empty
 from tabprofile.plans.stored_files import validate
 from tabprofile.plans.uploads import accepted_uploads, admission
 
@@ -44,20 +45,6 @@ FILENAME_TOO_LONG = "original_filename is too long"
 TYPE_TOO_LONG = "content_type is too long"
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``, or an empty one if nothing was ever written there.
-
-    Any other reason why it can't be read is an error: taking a ledger for empty
-    would process its inputs again.
-    """
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def _next_id(base_catalog: DataFrame, appended: DataFrame) -> int:
     ids = base_catalog.select("id").unionByName(appended.select("id"))
     top = ids.agg(F.max("id")).collect()[0][0]
@@ -74,9 +61,9 @@ def ingest_uploads(
     """Admit, store and catalog uploads; returns every upload's outcome."""
     spark = uploads.sparkSession
     paths = {t: f"{area}/{t}" for t in ("store", "catalog", "quarantine", "outcomes", "pending")}
-    ledger = read_or_empty(spark, paths["outcomes"], INGEST_OUTCOME_SCHEMA)
+    done = ledger.read_near(uploads, "upload_id", paths["outcomes"], INGEST_OUTCOME_SCHEMA)
     appended = read_or_empty(spark, paths["catalog"], CATALOG_SCHEMA)
-    todo = uploads.join(ledger.select("upload_id"), "upload_id", "left_anti")
+    todo = uploads.join(done.select("upload_id"), "upload_id", "left_anti")
 
     adm = admission(todo, limit)
     base_id = _next_id(base_catalog, appended)
@@ -125,11 +112,9 @@ def ingest_uploads(
             "upload_id", "received_at", "filename", "original_filename", "content_type", "size_bytes", "error"
         ).write.mode("append").parquet(paths["quarantine"])
 
-        pending.select(*[f.name for f in spark.createDataFrame([], INGEST_OUTCOME_SCHEMA).schema]).write.mode(
-            "append"
-        ).parquet(paths["outcomes"])
+        ledger.append(pending.select(*INGEST_COLUMNS), "upload_id", paths["outcomes"])
 
-    outcomes = read_or_empty(spark, paths["outcomes"], INGEST_OUTCOME_SCHEMA)
+    outcomes = ledger.read_near(uploads, "upload_id", paths["outcomes"], INGEST_OUTCOME_SCHEMA)
     return outcomes.join(uploads.select("upload_id"), "upload_id", "left_semi").select(*INGEST_COLUMNS)
 
 
@@ -183,9 +168,9 @@ def register_datasets(requests: DataFrame, base_catalog: DataFrame, area: str) -
     """Validate registration requests and catalog each valid one without a file."""
     spark = requests.sparkSession
     paths = {t: f"{area}/{t}" for t in ("catalog", "quarantine", "outcomes", "pending")}
-    ledger = read_or_empty(spark, paths["outcomes"], REGISTER_OUTCOME_SCHEMA)
+    done = ledger.read_near(requests, "request_id", paths["outcomes"], REGISTER_OUTCOME_SCHEMA)
     appended = read_or_empty(spark, paths["catalog"], CATALOG_SCHEMA + ", request_id bigint")
-    todo = requests.join(ledger.select("request_id"), "request_id", "left_anti")
+    todo = requests.join(done.select("request_id"), "request_id", "left_anti")
     first_key = todo.agg(F.min("request_id")).collect()[0][0]
     if first_key is not None:
         base_id = _next_id(base_catalog, appended)
@@ -211,6 +196,6 @@ def register_datasets(requests: DataFrame, base_catalog: DataFrame, area: str) -
         pending.where(~F.col("accepted")).join(quarantined, "request_id", "left_anti").write.mode("append").parquet(
             paths["quarantine"]
         )
-        pending.write.mode("append").parquet(paths["outcomes"])
-    outcomes = read_or_empty(spark, paths["outcomes"], REGISTER_OUTCOME_SCHEMA)
+        ledger.append(pending, "request_id", paths["outcomes"])
+    outcomes = ledger.read_near(requests, "request_id", paths["outcomes"], REGISTER_OUTCOME_SCHEMA)
     return outcomes.join(requests.select("request_id"), "request_id", "left_semi")

@@ -8,22 +8,23 @@ sinks keyed by the input key or by batch id (a replayed batch rewrites or
 skips what it already wrote).  Jobs run with ``availableNow``: they process
 everything present, stop, and resume from the checkpoint on the next call.
 
-Incremental profiles keep as state the grouped rows seen so far (each
-distinct row with its count, NaN as null), one version per batch.  A batch is
-merged into the previous version; profile and quality report are computed
-exactly from the weighted groups, so copies arriving in different batches are
-still duplicates and quartiles cover every row read.
+Incremental profiles keep as state the grouped rows seen so far (each distinct
+row with its count, NaN as null).  A batch only adds its own groups as a new
+segment; every eighth batch merges the last eight segments into one, every 64th
+those that came of this, and so on.  A row is thus rewritten once for each
+eightfold growth of the history, not once a batch.  Profile and quality report are
+computed exactly from the weighted groups, so copies arriving in different batches
+are still duplicates and quartiles cover every row read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tabprofile.operators import duplicates as dupops
 from tabprofile.plans import catalog as cat
-from tabprofile.plans import ingest
+from tabprofile.plans import ingest, ledger
 from tabprofile.plans.table_profile import TableProfiler
 from tabprofile.session import job_folder
 from tabprofile.sources.tables import read_table, table_path
@@ -69,8 +70,7 @@ def ingest_uploads_stream(spark: SparkSession, root: str) -> DataFrame:
         ingest.ingest_uploads(batch, base_catalog, base_store, f"{area}/catalog_area")
 
     run_until_caught_up(stream_table(spark, root, "uploads"), handle, f"{area}/checkpoint")
-    outcomes = ingest.read_or_empty(spark, f"{area}/catalog_area/outcomes", ingest.INGEST_OUTCOME_SCHEMA)
-    return outcomes.select(*ingest.INGEST_COLUMNS)
+    return ledger.read_all(spark, f"{area}/catalog_area/outcomes", ingest.INGEST_OUTCOME_SCHEMA)
 
 
 def register_datasets_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -82,7 +82,7 @@ def register_datasets_stream(spark: SparkSession, root: str) -> DataFrame:
         ingest.register_datasets(batch, base_catalog, f"{area}/catalog_area")
 
     run_until_caught_up(stream_table(spark, root, "register_requests"), handle, f"{area}/checkpoint")
-    return ingest.read_or_empty(spark, f"{area}/catalog_area/outcomes", ingest.REGISTER_OUTCOME_SCHEMA)
+    return ledger.read_all(spark, f"{area}/catalog_area/outcomes", ingest.REGISTER_OUTCOME_SCHEMA)
 
 
 RESOLVED_SCHEMA = (
@@ -99,12 +99,12 @@ def resolve_profile_requests_stream(spark: SparkSession, root: str) -> DataFrame
     out = f"{area}/resolved"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = ingest.read_or_empty(spark, out, RESOLVED_SCHEMA).select("request_id")
+        done = ledger.read_near(batch, "request_id", out, RESOLVED_SCHEMA).select("request_id")
         fresh = batch.join(done, "request_id", "left_anti")
-        cat.resolve(fresh, catalog, stored).write.mode("append").parquet(out)
+        ledger.append(cat.resolve(fresh, catalog, stored), "request_id", out)
 
     run_until_caught_up(stream_table(spark, root, "profile_requests"), handle, f"{area}/checkpoint")
-    return ingest.read_or_empty(spark, out, RESOLVED_SCHEMA)
+    return ledger.read_all(spark, out, RESOLVED_SCHEMA)
 
 
 # -- incremental profiles -----------------------------------------------------
@@ -112,55 +112,63 @@ def resolve_profile_requests_stream(spark: SparkSession, root: str) -> DataFrame
 COUNT = "_occurrences"
 
 
-def _grouped_state(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
-    """Run the stream, keeping grouped rows per batch; returns (state folder, latest version)."""
-    area = job_folder(spark, job, root)
-    state = f"{area}/state"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        groups = dupops.row_groups(batch, COUNT)
-        prev = f"{state}/batch={batch_id - 1}"
-        if batch_id > 0:  # a state that can't be read stops the job; going on would lose its rows
-            groups = dupops.merge_groups(spark.read.parquet(prev).unionByName(groups), COUNT)
-        groups.write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
-        summarize(spark, f"{state}/batch={batch_id}", f"{area}/results/batch={batch_id}", job)
+# Segments that are merged into one.
+MERGED = 8
 
-    run_until_caught_up(stream_table(spark, root, "revenue_records"), handle, f"{area}/checkpoint")
-    return area, _latest(spark, f"{area}/results")
 
+def live_segments(batches: int) -> list[tuple[int, int]]:
+    """The fewest segments that hold the first ``batches`` batches: ``(width, last batch)``."""
+    width, end, out = 1, 0, []
+    while width * MERGED <= batches:
+        width *= MERGED
+    while width:
+        while end + width <= batches:
+            end += width
+            out.append((width, end - 1))
+        width //= MERGED
+    return out
 
-def _latest(spark: SparkSession, results: str) -> str | None:
-    try:
-        versions = spark.read.parquet(results).select(F.max("batch")).collect()[0][0]
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return None if versions is None else f"{results}/batch={versions}"
 
+def _read_segments(spark: SparkSession, state: str, segments: list[tuple[int, int]]) -> DataFrame:
+    """The groups of several segments; one that can't be read is an error, as its rows would be lost."""
+    return spark.read.parquet(*[f"{state}/width={width}/batch={last}" for width, last in segments])
 
-def summarize(spark: SparkSession, state_path: str, out_path: str, job: str) -> None:
-    groups = spark.read.parquet(state_path)
-    prof = TableProfiler(groups, weight=COUNT)
-    result = prof.quality_report() if job == "incremental_quality_report" else prof.column_profile()
-    result.write.mode("overwrite").parquet(out_path)
 
+def add_segment(batch: DataFrame, batch_id: int, state: str) -> None:
+    """Keep a batch's grouped rows, and merge segments when their number is full.
 
-def _empty_result(spark: SparkSession, root: str, job: str) -> DataFrame:
-    empty = read_table(spark, root, "revenue_records").limit(0)
-    prof = TableProfiler(empty)
-    return prof.quality_report() if job == "incremental_quality_report" else prof.column_profile()
+    What is written depends on the batch's number alone, so a replayed batch
+    replaces exactly what its first run wrote.
+    """
+    dupops.row_groups(batch, COUNT).write.mode("overwrite").parquet(f"{state}/width=1/batch={batch_id}")
+    width = MERGED
+    while (batch_id + 1) % width == 0:
+        parts = [(width // MERGED, batch_id - i * width // MERGED) for i in range(MERGED)]
+        merged = dupops.merge_groups(_read_segments(batch.sparkSession, state, parts), COUNT)
+        merged.write.mode("overwrite").parquet(f"{state}/width={width}/batch={batch_id}")
+        width *= MERGED
+
+
+def _rows_so_far(spark: SparkSession, root: str, job: str) -> TableProfiler:
+    """Read what has arrived, then profile the groups of all batches."""
+    area = job_folder(spark, f"{job}/segments", root)
+    state = f"{area}/state"
+    run_until_caught_up(stream_table(spark, root, "revenue_records"), lambda batch, i: add_segment(batch, i, state), f"{area}/checkpoint")
+    last = ingest.read_or_empty(spark, f"{state}/width=1", "batch bigint").agg(F.max("batch")).first()[0]
+    if last is None:
+        return TableProfiler(read_table(spark, root, "revenue_records").limit(0))
+    segments = live_segments(last + 1)
+    groups = _read_segments(spark, state, segments)
+    if len(segments) > 1:  # merged once for the several passes of a profile
+        groups = dupops.merge_groups(groups, COUNT).checkpoint()
+    return TableProfiler(groups, weight=COUNT)
 
 
 def incremental_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Quality report of all revenue rows read so far, kept current batch by batch."""
-    job = "incremental_quality_report"
-    _, latest = _grouped_state(spark, root, job)
-    return spark.read.parquet(latest) if latest else _empty_result(spark, root, job)
+    return _rows_so_far(spark, root, "incremental_quality_report").quality_report()
 
 
 def incremental_column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Column profile of all revenue rows read so far, kept current batch by batch."""
-    job = "incremental_column_profile"
-    _, latest = _grouped_state(spark, root, job)
-    return (spark.read.parquet(latest) if latest else _empty_result(spark, root, job)).orderBy("position")
+    return _rows_so_far(spark, root, "incremental_column_profile").column_profile().orderBy("position")
