@@ -147,6 +147,8 @@ def add_segment(batch: DataFrame, batch_id: int, state: str) -> None:
         merged = dupops.merge_groups(_read_segments(batch.sparkSession, state, parts), COUNT)
         merged.write.mode("overwrite").parquet(f"{state}/width={width}/batch={batch_id}")
         width *= MERGED
+    # Says which segments there must be: a lost one is then an error, not a shorter history.
+    batch.sparkSession.range(1).write.mode("overwrite").parquet(f"{state}/seen/batch={batch_id}")
 
 
 def _rows_so_far(spark: SparkSession, root: str, job: str) -> TableProfiler:
@@ -154,7 +156,7 @@ def _rows_so_far(spark: SparkSession, root: str, job: str) -> TableProfiler:
     area = job_folder(spark, f"{job}/segments", root)
     state = f"{area}/state"
     run_until_caught_up(stream_table(spark, root, "revenue_records"), lambda batch, i: add_segment(batch, i, state), f"{area}/checkpoint")
-    last = ingest.read_or_empty(spark, f"{state}/width=1", "batch bigint").agg(F.max("batch")).first()[0]
+    last = ingest.read_or_empty(spark, f"{state}/seen", "id bigint, batch bigint").agg(F.max("batch")).first()[0]
     if last is None:
         return TableProfiler(read_table(spark, root, "revenue_records").limit(0))
     segments = live_segments(last + 1)

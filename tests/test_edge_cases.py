@@ -113,7 +113,7 @@ def test_lost_stream_state_stops_the_job(spark, tmp_path):
     rows(5).write.mode("append").parquet(str(table))
     again = {r["name"]: r["unique_count"] for r in jobs.incremental_column_profile(spark, str(tmp_path)).collect()}
     assert again == {"a": 5, "b": 5}
-    state = os.path.join(jobs.job_folder(spark, "incremental_column_profile", str(tmp_path)), "state", "batch=1")
+    state = os.path.join(jobs.job_folder(spark, "incremental_column_profile/segments", str(tmp_path)), "state", "width=1", "batch=1")
     os.rename(state.removeprefix("file:"), str(tmp_path / "moved"))
     rows(6).write.mode("append").parquet(str(table))
     with pytest.raises(Exception, match="PATH_NOT_FOUND|Path does not exist"):
