@@ -126,20 +126,17 @@ def single_spaced(text: Column) -> Column:
     return F.btrim(F.regexp_replace(text, r"\s+", " "))
 
 
-def text_key(text: Column) -> Column:
-    """A hash by which equal texts meet; null for null and for texts without content."""
-    return F.when(text != "", F.xxhash64(text))
-
-
 def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Labelled pages as ``host, bad``: a page has the label of the document whose text it shows.
 
     Pages without an article and documents without text have no label.
     """
-    texts = docs.select("doc_id", text_key(single_spaced(F.col("text"))).alias("text_key")).where("text_key is not null")
+    # Without a document that has no text, pages that have none match nothing.
+    filled = docs.where(F.col("text").rlike(r"\S"))
+    texts = filled.select("doc_id", F.xxhash64(single_spaced(F.col("text"))).alias("text_key"))
     known = texts.join(labels, "doc_id").groupBy("text_key").agg(F.max(((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")).alias("bad"))
-    shown = pages.select(url_filter.host_of(F.col("url")).alias("host"), text_key(article_text(F.col("html"))).alias("text_key"))
-    return shown.where("text_key is not null").join(known, "text_key").select("host", (F.col("bad") == 1).alias("bad"))
+    shown = pages.select(url_filter.host_of(F.col("url")).alias("host"), F.xxhash64(article_text(F.col("html"))).alias("text_key"))
+    return shown.join(known, "text_key").select("host", (F.col("bad") == 1).alias("bad"))
 
 
 def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
