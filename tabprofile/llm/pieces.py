@@ -13,8 +13,11 @@ filtered once and sampled wherever they occur, all occurrences at a time.
 
 from __future__ import annotations
 
+import math
 import os
 import re
+from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,12 +28,12 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 # A word is its leading spaces and the text up to the next space or line break.
-# Longer runs are cut, which bounds the lattice of one word.
-LONGEST = 24
-WORD = re.compile(rf" {{0,{LONGEST}}}[^ \n]{{1,{LONGEST}}}| {{1,{LONGEST}}}|\n")
-# Least probability of a piece, and that of a character the vocabulary lacks: small,
-# but its product over the longest word is still a normal double.
+WORD = re.compile(r" *[^ \n]+| +|\n")
+# Least probability of a piece, and that of a character the vocabulary lacks.
 LEAST_CHANCE = 1e-6
+# Words up to this length are filtered together: the least product over one of them is
+# still a normal double.  Longer ones are filtered one by one, with logarithms.
+TOGETHER = 48
 # Words whose lattices are kept, and characters sampled at a time: both bound memory.
 KEPT_WORDS, CHARACTERS = 60_000, 1 << 16
 # Factor of the polynomial hash by which pieces are found; any large odd number does.
@@ -120,6 +123,35 @@ class Lattices:
             word, end = self.ends.popitem()
             self.nodes = end + 1 - len(word)
 
+    def _ending(self, word: str, end: int, reached: array) -> tuple[list[int], list[float]]:
+        """Pieces that end at a place of a long word, shortest first: their lengths, and running totals of their chances."""
+        known, sizes, totals, total = self.vocabulary.pieces, [], [], 0.0
+        for size in range(1, min(self.reach, end) + 1):
+            piece = known.get(word[end - size : end])
+            if piece or size == 1:
+                total += (piece[1] if piece else LEAST_CHANCE) * math.exp(reached[end - size] - reached[end - 1])
+                sizes.append(size)
+                totals.append(total)
+        return sizes, totals
+
+    def cut_long(self, word: str, state: np.uint64) -> list[int]:
+        """Sampled pieces of a word of any length, from its end to its start.
+
+        Only the logarithm of the chance to reach every place is kept.
+        """
+        reached = array("d", [0.0])
+        for end in range(1, len(word) + 1):
+            reached.append(reached[-1] + math.log(self._ending(word, end, reached)[1][-1]))
+        chances = _chance(state + FACTOR * np.arange(1, len(word) + 1, dtype=np.uint64))
+        drawn, end = [], len(word)
+        while end:
+            sizes, totals = self._ending(word, end, reached)
+            size = sizes[min(bisect_right(totals, float(chances[len(drawn)]) * totals[-1]), len(sizes) - 1)]
+            piece = self.vocabulary.pieces.get(word[end - size : end])
+            drawn.append(piece[0] if piece else -1 - ord(word[end - 1]))
+            end -= size
+        return drawn
+
     @staticmethod
     def _hash(points: np.ndarray) -> int:
         total = 0
@@ -196,19 +228,27 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _chance(state: np.ndarray) -> np.ndarray:
+    """A number in [0, 1) for every state."""
+    return (_mixed(state) >> np.uint64(40)).astype(np.float32) / np.float32(2**24)
+
+
 def sample(lattices: Lattices, texts: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pieces of all texts end to end, and the offsets where each text's pieces begin."""
     found = [WORD.findall(" " + t) if t else [] for t in texts]
     counts = np.array([len(w) for w in found], np.int64)
-    node = lattices.find([w for ws in found for w in ws])
+    every = [w for ws in found for w in ws]
+    long = [i for i, w in enumerate(every) if len(w) > TOGETHER]
+    at = np.delete(np.arange(len(every)), long)
+    node = lattices.find([w for w in every if len(w) <= TOGETHER])
     begins = np.cumsum(counts) - counts
-    place = np.arange(len(node)) - np.repeat(begins, counts)
+    place = np.arange(len(every)) - np.repeat(begins, counts)
     state = _mixed(np.repeat(seeds.astype(np.int64).view(np.uint64), counts) ^ _mixed(place.astype(np.uint64)))
-    at, drawn = np.arange(len(node)), []
+    cut = [np.array(lattices.cut_long(every[i], state[i]), np.int64) for i in long]
+    state, drawn = state[at], []
     while len(at):
         state = state + FACTOR
-        chance = (_mixed(state) >> np.uint64(40)).astype(np.float32) / np.float32(2**24)
-        size = (chance[:, None] >= lattices.until[node]).sum(1)
+        size = (_chance(state)[:, None] >= lattices.until[node]).sum(1)
         drawn.append((at, lattices.piece[node, size]))
         on = size < lattices.place[node]
         at, node, state = at[on], node[on] - size[on] - 1, state[on]
@@ -216,10 +256,13 @@ def sample(lattices: Lattices, texts: list[str], seeds: np.ndarray) -> tuple[np.
     taken = np.zeros(int(counts.sum()), np.int64)
     for words, _ in drawn:
         taken[words] += 1
+    taken[long] = [len(pieces) for pieces in cut]
     ends = np.cumsum(taken)
     out = np.empty(int(taken.sum()), np.int64)
     for step, (words, chosen) in enumerate(drawn):
         out[ends[words] - 1 - step] = chosen
+    for i, pieces in zip(long, cut):
+        out[ends[i] - len(pieces) : ends[i]] = pieces[::-1]
     offsets = np.concatenate([[0], ends])[np.concatenate([begins, [len(taken)]])]
     return _spelled_out(lattices.vocabulary, out, offsets)
 

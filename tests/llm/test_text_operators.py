@@ -170,3 +170,32 @@ def test_segmentations_are_drawn_by_their_probability():
     weights = {(0, 1, 2): 0.1 * 0.2 * 0.3, (3, 2): 0.3 * 0.3, (0, 4): 0.1 * 0.1}
     for cut, weight in weights.items():
         assert drawn[cut] / 40_000 == pytest.approx(weight / sum(weights.values()), abs=0.01)
+
+
+def test_long_words_are_sampled_as_a_whole():
+    table = {"a": (300, 0.2), "b": (301, 0.3), "ab": (302, 0.1), "ba": (303, 0.05), " ": (304, 0.2), "bab": (305, 0.02)}
+    lattices = pieces.Lattices(pieces.Vocabulary(table, list(range(256)), []))
+    word = " " + "ab" * 40
+    # Chance of each place to end a piece, from all ways to get there and on from there.
+    n, chance = len(word), {k: c for k, (_, c) in table.items()}
+    before, after = [1.0] + [0.0] * n, [0.0] * n + [1.0]
+    for i in range(1, n + 1):
+        before[i] = sum(before[i - k] * chance.get(word[i - k : i], 0) for k in (1, 2, 3) if k <= i)
+    for i in reversed(range(n)):
+        after[i] = sum(after[i + k] * chance.get(word[i : i + k], 0) for k in (1, 2, 3) if i + k <= n)
+    want = np.array([before[i] * after[i] / before[n] for i in range(n + 1)])
+    rounds, found = 4000, np.zeros(n + 1)
+    out, offsets = pieces.sample(lattices, ["ab" * 40] * rounds, np.arange(rounds))
+    length = {i: len(k) for k, (i, _) in table.items()}
+    for low, high in zip(offsets, offsets[1:]):
+        ends = np.cumsum([length[i] for i in out[low:high]])
+        assert ends[-1] == n
+        found[ends] += 1
+    assert np.abs(found[1:] / rounds - want[1:]).max() < 0.04
+
+
+def test_words_of_any_length_stay_lossless(spark):
+    vocabulary = pieces.load_vocabulary()
+    texts = ["x" * 100_000, " " * 3000, " " * 70 + "word" * 30 + "\n" + " " * 60, "漢字かな" * 500, "\U0001f600é" * 40, "a " + "b" * 48 + " " + "c" * 49]
+    coded = _docs(spark, texts).select("text", pieces.encode(F.col("text"), F.col("doc_id"), vocabulary).alias("ids"))
+    assert all(r["text"] == r["back"] for r in coded.withColumn("back", pieces.decode(F.col("ids"), vocabulary)).collect())
