@@ -36,6 +36,19 @@ def test_minimal_keys_are_those_of_all_combinations(spark, seed, size):
     assert len(got) == len(set(got)) and set(got) == _keys(rows, names)
 
 
+def test_keys_compare_only_rows_that_share_a_telling_value(spark, monkeypatch):
+    draw = random.Random(5)
+    rows = [(i if i % 20 else i + 1, draw.randint(0, 9), draw.choice("abc"), draw.randint(0, 2)) for i in range(1000)]
+    names, compared, look = ["id", "n", "text", "m"], [], candidate_keys._agreeing
+    monkeypatch.setattr(candidate_keys, "FIRST_ROWS", 200)
+    monkeypatch.setattr(candidate_keys, "_agreeing", lambda prints, sets, width: compared.append((prints.count(), sets)) or look(prints, sets, width))
+    got = {tuple(r[0]) for r in candidate_keys.minimal_keys(spark.createDataFrame(rows, "id int, n int, text string, m int")).collect()}
+    assert got == _keys(rows, names)
+    assert any(c & 1 for _, sets in compared for c in sets)
+    # 50 numbers are there twice; the rows searched first are about a fifth of all.
+    assert all(count < 300 for count, sets in compared if any(c & 1 for c in sets))
+
+
 def test_correlations_are_those_of_mean_ranks(spark):
     draw = random.Random(4)
     rows = []
