@@ -8,6 +8,8 @@ it, which keeps everything on the executors.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -139,9 +141,9 @@ def unique_counts(df: DataFrame) -> DataFrame:
 
     Whole numbers, dates and booleans that span at most half a million values are
     marked in bitmaps: one pass over the rows as they are, and buffers of a fixed
-    size.  For all other columns Spark plans the distinct counts as one ``Expand``
-    followed by a partial aggregation keyed on (column, value), so every map task
-    ships each distinct value once and a hot value never piles up in one reducer.
+    size.  Every other column is grouped by itself and reads nothing else: a task then
+    holds the distinct values of one column, not of all, and ships each of them once,
+    so that a hot value never piles up in one reducer.
     """
     starts = _bitmap_starts(df)
 
@@ -153,8 +155,8 @@ def unique_counts(df: DataFrame) -> DataFrame:
     marked = lambda f: _marked_values(_as_number(f.name, f.dataType), *starts[f.name])
     listed = lambda f: F.count_distinct(distinct_key(f.name, f.dataType))
     others = [c for c in df.columns if c not in starts]
-    parts = ([counted(list(starts), marked)] if starts else []) + ([counted(others, listed)] if others else [])
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    parts = ([counted(list(starts), marked)] if starts else []) + [counted([c], listed) for c in others]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def sketch_key(name: str, dtype: T.DataType) -> Column:

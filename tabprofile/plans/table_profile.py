@@ -4,12 +4,12 @@
 shape, per-column types, missing and distinct values, exact numeric statistics
 with interquartile outliers, duplicate rows, a preview and the quality report.
 
-Plan, with the number of scans independent of the table's width:
+Plan, in which only the distinct counts scan more often for a wider table:
 
 1. one aggregation gives the row count, every column's missing count and every
    numeric column's count, range, mean, spread and infinity counts (collected:
    a handful of numbers per column);
-2. one aggregation with all distinct counts (Spark's ``Expand``);
+2. distinct counts, each of which reads its own column only;
 3. rank selection for the exact quartiles (see ``operators.quantiles``);
 4. one aggregation counting values outside the broadcast per-column fences;
 5. one grouping of whole rows for duplicates (the only full shuffle).

@@ -19,6 +19,14 @@ def test_distinct_counts_of_near_and_far_values(spark):
     assert [r["unique_count"] for r in columns.unique_counts(table.limit(0)).collect()] == [0] * 6
 
 
+def test_distinct_values_of_several_columns_are_never_held_together(spark):
+    table = spark.createDataFrame([(f"a{i}", i / 7, None if i % 2 else "x") for i in range(30)], "a string, b double, c string")
+    counts = columns.unique_counts(table)
+    assert {r["name"]: r["unique_count"] for r in counts.collect()} == {"a": 30, "b": 30, "c": 1}
+    # A joint aggregation of all columns begins with a copy of every row for each column.
+    assert "Expand" not in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
 ROWS = [(1, None, 0.0), (1, None, -0.0), (None, 1, 0.0), (None, 1, float("nan")), (None, 1, None), (2, 2, 2.0)] + [(7, 7, 7.0)] * 50
 
 
