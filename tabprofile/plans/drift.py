@@ -38,14 +38,14 @@ def _range_of(x: Column) -> Column:
     return F.when(x == 0, 0).otherwise(F.signum(x) * F.when(endless, 10_000 * RANGES).otherwise(size)).cast("long")
 
 
-def _pairs(counts: DataFrame, months: DataFrame, *by: str) -> DataFrame:
-    """Counts of each month next to those of the month before: ``month, previous_month, ..., now, before``."""
-    now = counts.join(F.broadcast(months), "month").select("month", "previous_month", *by, F.col("n").alias("now"), F.lit(0).cast("long").alias("before"))
-    later = months.select(F.col("month").alias("_next"), F.col("previous_month").alias("month"))
-    before = counts.join(F.broadcast(later), "month").select(
-        F.col("_next").alias("month"), F.col("month").alias("previous_month"), *by, F.lit(0).cast("long").alias("now"), F.col("n").alias("before")
-    )
-    return now.unionByName(before).groupBy("month", "previous_month", *by).agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+def _pairs(counts: DataFrame, months: DataFrame) -> DataFrame:
+    """Each value's count in a month next to that in the month before: ``month, value, now, before``."""
+    # A month's counts serve twice: as its own, and as those before the next month.
+    use = lambda at, now: months.select(F.col(at).alias("_at"), "month", F.lit(now).alias("_now"))
+    uses = use("month", True).unionByName(use("previous_month", False))
+    used = counts.withColumnRenamed("month", "_at").join(F.broadcast(uses), "_at")
+    count = lambda own: F.coalesce(F.sum(F.when(F.col("_now") == own, F.col("n"))), F.lit(0))
+    return used.groupBy("month", "value").agg(count(True).alias("now"), count(False).alias("before"))
 
 
 def monthly_drift(table: DataFrame, time: str) -> DataFrame:
@@ -67,16 +67,18 @@ def monthly_drift(table: DataFrame, time: str) -> DataFrame:
         shares.select(F.col("month").alias("previous_month"), "name", *[F.col(c).alias(f"_{c}") for c in ("rows", "missing", "present")]), ["previous_month", "name"]
     )
 
-    def counted(columns: list[tuple[str, Column]]) -> DataFrame:
-        values = F.inline(F.array(*[F.struct(F.lit(n).alias("name"), v.alias("value")) for n, v in columns]))
-        return dated.select(F.col("_month").alias("month"), values).where("value is not null").groupBy("month", "name", "value").agg(F.count("*").alias("n"))
+    def compared(columns: list[tuple[str, Column]]) -> DataFrame:
+        # Column by column: a task then holds the distinct values of one column, not of all.
+        values = lambda v: dated.select(F.col("_month").alias("month"), v.alias("value")).where("value is not null")
+        counts = lambda v: values(v).groupBy("month", "value").agg(F.count("*").alias("n"))
+        return reduce(DataFrame.unionByName, [_pairs(counts(v), months).withColumn("name", F.lit(n)) for n, v in columns])
 
     size = F.broadcast(facts.select("month", "name", "present", "_present"))
     apart = F.abs(F.try_divide("now", "present") - F.try_divide("before", "_present"))
     found = []
     numeric = [(f.name, nan_to_null_column(f.name, f.dataType).cast("double")) for f in fields if is_numeric_type(f.dataType)]
     if numeric:
-        values = _pairs(counted(numeric), months, "name", "value").withColumn("_range", _range_of(F.col("value")))
+        values = compared(numeric).withColumn("_range", _range_of(F.col("value")))
         group = ["month", "name", "_range"]
         ranges = values.groupBy(*group).agg(F.sum("now").alias("_now"), F.sum("before").alias("_before"))
         earlier = Window.partitionBy("month", "name").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -87,7 +89,7 @@ def monthly_drift(table: DataFrame, time: str) -> DataFrame:
         found.append(running.join(size, ["month", "name"]).groupBy("month", "name").agg(F.max(apart).alias("distance")))
     other = [(f.name, _as_text(f.name, f.dataType)) for f in fields if not is_numeric_type(f.dataType)]
     if other:
-        values = _pairs(counted(other), months, "name", "value").join(size, ["month", "name"])
+        values = compared(other).join(size, ["month", "name"])
         found.append(values.groupBy("month", "name").agg((F.sum(apart) / 2).alias("distance")))
     distances = reduce(DataFrame.unionByName, found)
     return facts.join(distances, ["month", "name"], "left").select(

@@ -5,6 +5,7 @@ All files and tables here are made up for the tests.
 
 import datetime as dt
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -86,3 +87,11 @@ def test_drift_is_that_of_plain_shares(spark):
             assert r["missing_percentage"] == round((len(cells[0]) - len(kept[0])) / len(cells[0]) * 100, 2)
             want = _distance("number" if name in "xn" else "", *kept)
             assert r["distance"] == (want if want is None else pytest.approx(want, abs=1e-12)), (month, name)
+
+
+def test_drift_never_holds_the_values_of_several_columns_together(spark):
+    table = spark.sql("select timestamp'2024-01-05' + make_dt_interval(id) at, id / 7 a, id * 2 b, string(id) c, string(id % 3) d from range(60)")
+    found = drift.monthly_drift(table, "at")
+    assert len({(r["month"], r["name"]) for r in found.collect()}) == 8
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[[^\]]*\bname#[^\]]*\bvalue#", plan)
