@@ -25,6 +25,8 @@ from tabprofile.llm.columns import checkpointed, unit_hash
 from tabprofile.llm.licence_texts import IDENTIFIERS, TEXTS, TITLES
 
 UNKNOWN = "unknown"
+# How much ordinary lines weigh in training, against all known wordings together.
+ORDINARY_WEIGHT = 10
 
 # How notices name each licence family.
 NAMES = {
@@ -151,11 +153,32 @@ def _scored(found: DataFrame, weights: DataFrame, families: list[str], intercept
     return sums.select(*same, F.get(names, F.array_position(licences, best).cast("int") - 1).alias("family"), (F.exp(best - top) / total).alias("probability"))
 
 
+def _ordinary(docs: DataFrame, key: str, text: str, pairs: list[str], marks: DataFrame, likeness: float) -> DataFrame:
+    """Lines that neither consist of notice wording nor hold a notice: ``aside, pairs, count``.
+
+    Lines of equal length with the same pairs are one row, as nothing else of them counts.
+    """
+    halves = docs.select((unit_hash(F.col(key), F.lit("aside")) < 0.5).alias("aside"), F.explode(F.split(F.col(text), "\n")).alias("text"))
+    lines = _with_pairs(halves, pairs).where((F.col("n") > 0) & (2 * F.size("pairs") < F.col("n")))
+    groups = lines.groupBy("aside", "n", F.array_sort("pairs").alias("pairs")).agg(F.count("*").alias("count"))
+    known = checkpointed(groups.withColumn("key", F.monotonically_increasing_id()))
+    held = _alike(known.select("key", F.lit(0).alias("paragraph"), F.lit(1).alias("lines"), F.lit("").alias("text"), "n", "pairs"), marks, likeness)
+    return known.join(held.select("key"), "key", "left_anti").groupBy("aside", "pairs").agg(F.sum("count").alias("count"))
+
+
+def _reached_by(scored: DataFrame, lines: int) -> float | None:
+    """The highest probability that at least ``lines`` lines reach; the lowest of all if there are fewer."""
+    number = scored.agg(F.sum("count")).first()[0]
+    if not number:
+        return None
+    place = max(number - lines, 0) / max(number - 1, 1)
+    return scored.agg(F.percentile("probability", F.lit(place), F.col("count"))).first()[0]
+
+
 def scan(
     docs: DataFrame,
     key: str = "doc_id",
     text: str = "text",
-    ordinary_documents: int = 2000,
     false_alarms: float = 0.001,
     likeness: float = 0.7,
 ) -> DataFrame:
@@ -164,8 +187,8 @@ def scan(
     ``paragraph`` is the first line of ``text``, from 0.  A notice of several lines is
     one row with all lines from the blank line before it to the next one, unless one
     of them names the same licence by itself.  The classifier learns what is not a licence from
-    about ``ordinary_documents`` documents drawn by hash; as many others set the
-    probability that no more than ``false_alarms`` of ordinary lines reach.
+    the lines of one half of all documents; the other half sets the probability
+    that no more than ``false_alarms`` of ordinary lines reach.
     ``likeness`` is the share of a known wording's word pairs that a notice must
     contain.  Null and empty texts give no rows; repeated rows are one notice.
     """
@@ -175,21 +198,17 @@ def scan(
     marks = checkpointed(_marks(notice, likeness))
     families = [UNKNOWN, *NAMES]
 
-    # Ordinary lines: those that neither consist of notice wording nor hold a notice.
-    share = 2 * ordinary_documents / max(docs.count(), 1)
-    drawn = docs.where(unit_hash(F.col(key), F.lit("ordinary")) < share)
-    lines = drawn.select(F.col(key).alias("key"), F.posexplode(F.split(F.col(text), "\n")).alias("paragraph", "text")).withColumn("lines", F.lit(1))
-    known = checkpointed(_with_pairs(lines, pairs).where((F.col("n") > 0) & (2 * F.size("pairs") < F.col("n"))))
-    held = _alike(known, marks, likeness).select(F.col("key").alias("held_key"), F.col("text").alias("held_text")).distinct()
-    plain = known.join(held, F.col("key").eqNullSafe(F.col("held_key")) & (F.col("text") == F.col("held_text")), "left_anti")
-    ordinary = checkpointed(plain.withColumn("aside", unit_hash(F.col("key"), F.lit("aside")) < 0.5))
+    ordinary = checkpointed(_ordinary(docs, key, text, pairs, marks, likeness))
+    total = {r["aside"]: r["lines"] for r in ordinary.groupBy("aside").agg(F.sum("count").alias("lines")).collect()}
 
     number = F.create_map(*[F.lit(x) for i, f in enumerate(families) for x in (f, float(i))])
-    examples = notice.select(number[F.col("family")].alias("label"), "pairs").unionByName(
-        ordinary.where("not aside").select(F.lit(0.0).alias("label"), "pairs")
+    # All ordinary lines together weigh the same in a corpus of any size.
+    weight = F.col("count") * (ORDINARY_WEIGHT * notice.count() / total.get(False, 1))
+    examples = notice.select(number[F.col("family")].alias("label"), "pairs", F.lit(1.0).alias("weight")).unionByName(
+        ordinary.where("not aside").select(F.lit(0.0).alias("label"), "pairs", weight.alias("weight"))
     )
     counter = CountVectorizerModel.from_vocabulary(pairs, inputCol="pairs", outputCol="features").setBinary(True)
-    model = LogisticRegression(family="multinomial", regParam=2e-4, elasticNetParam=0.5, maxIter=60).fit(counter.transform(examples.repartition(4)))
+    model = LogisticRegression(family="multinomial", weightCol="weight", regParam=2e-4, elasticNetParam=0.5, maxIter=60).fit(counter.transform(examples.repartition(4)))
     matrix = model.coefficientMatrix.toArray()
     # Without ordinary paragraphs there is no class for them; it then has no weight.
     rows = [(p, [float(x) for x in matrix[:, i]]) for i, p in enumerate(counter.vocabulary) if matrix[:, i].any()]
@@ -199,8 +218,8 @@ def scan(
     def score(found: DataFrame) -> DataFrame:
         return _scored(found, weights, families, intercepts)
 
-    aside = ordinary.where("aside").count()
-    high = score(ordinary.where("aside").where(F.size("pairs") > 0)).orderBy(F.desc("probability")).limit(int(aside * false_alarms) + 1).agg(F.min("probability")).first()[0]
+    scored = score(ordinary.where("aside").where(F.size("pairs") > 0)).groupBy("probability").agg(F.sum("count").alias("count"))
+    high = _reached_by(scored, int(total.get(True, 0) * false_alarms) + 1)
 
     alike = _alike(_with_pairs(passages(docs, key, text), pairs), marks, likeness)
     of_family = F.get("likenesses", F.array_position(F.array(*map(F.lit, NAMES)), F.col("family")).cast("int") - 1)

@@ -199,3 +199,15 @@ def test_few_vectors_give_all_candidates(spark):
     got = neighbours.search(neighbours.build(table), table.where("vec_id = 0")).collect()
     assert [(r["rank"], r["vec_id"], r["score"]) for r in got] == [(1, 1, 1.0), (2, 2, 0.0)]
     assert neighbours.search(neighbours.build(table.limit(0)), table).count() == 0
+
+
+def test_every_ordinary_line_counts_for_the_licence_classifier(spark):
+    docs = spark.sql("select id doc_id, 'made up line ' || id || '\\nLicensed under the MIT License\\n\\nof the other kind here' text from range(9000)")
+    notice = licences.notices(spark)
+    pairs = sorted({p for r in notice.collect() for p in r["pairs"]})
+    ordinary = licences._ordinary(docs, "doc_id", "text", pairs, licences._marks(notice, 0.7), 0.7).collect()
+    assert sum(r["count"] for r in ordinary) == 2 * 9000
+    assert {r["aside"] for r in ordinary} == {True, False}
+    scored = spark.createDataFrame([(0.9, 2), (0.5, 3), (0.1, 5)], "probability double, count long")
+    assert [licences._reached_by(scored, n) for n in (1, 2, 3, 5, 6, 10, 11)] == [0.9, 0.9, 0.5, 0.5, 0.1, 0.1, 0.1]
+    assert licences._reached_by(scored.limit(0), 1) is None
