@@ -152,6 +152,12 @@ class Lattices:
             end -= size
         return drawn
 
+    def _with_room(self, x: np.ndarray, rows: int) -> np.ndarray:
+        """``x`` with space for more nodes, which takes no memory before it is written to."""
+        larger = np.empty((rows, *x.shape[1:]), x.dtype)
+        larger[: self.nodes] = x[: self.nodes]
+        return larger
+
     @staticmethod
     def _hash(points: np.ndarray) -> int:
         total = 0
@@ -211,10 +217,8 @@ class Lattices:
         share[share >= 1] = np.inf
 
         if self.nodes + n > len(self.until):
-            room = 2 * (self.nodes + n) - len(self.until)
-            self.until, self.piece, self.place = (
-                np.concatenate([x, np.empty((room, *x.shape[1:]), x.dtype)]) for x in (self.until, self.piece, self.place)
-            )
+            for name in ("until", "piece", "place"):
+                setattr(self, name, self._with_room(getattr(self, name), 2 * (self.nodes + n)))
         own = slice(self.nodes, self.nodes + n)
         self.until[own], self.piece[own], self.place[own] = share, piece, place
         self.ends.update(zip(words, (self.nodes + last - 1).tolist()))
@@ -319,9 +323,10 @@ def encode(text: Column, key: Column, vocabulary: Vocabulary) -> Column:
 def decode(pieces: Column, vocabulary: Vocabulary) -> Column:
     """The text that the piece ids spell; the exact inverse of :func:`encode`."""
 
+    spelled = vocabulary.spelled  # all that tasks need of the vocabulary
+
     @F.arrow_udf("string")
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spelled = vocabulary.spelled
         for batch in batches:
             ids, valid = batch.values.to_numpy(zero_copy_only=False), np.asarray(batch.is_valid())
             edges = batch.offsets.to_numpy()

@@ -1,5 +1,6 @@
 """Corpus operators against plain Python on small, odd tables made up for the tests."""
 
+import os
 import random
 import re
 from collections import Counter
@@ -199,3 +200,13 @@ def test_words_of_any_length_stay_lossless(spark):
     texts = ["x" * 100_000, " " * 3000, " " * 70 + "word" * 30 + "\n" + " " * 60, "漢字かな" * 500, "\U0001f600é" * 40, "a " + "b" * 48 + " " + "c" * 49]
     coded = _docs(spark, texts).select("text", pieces.encode(F.col("text"), F.col("doc_id"), vocabulary).alias("ids"))
     assert all(r["text"] == r["back"] for r in coded.withColumn("back", pieces.decode(F.col("ids"), vocabulary)).collect())
+
+
+def test_room_for_more_words_takes_no_memory_yet():
+    lattices = pieces.Lattices(pieces.load_vocabulary())
+    lattices.find([" one", " two"])
+    resident = lambda: int(open("/proc/self/statm").read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+    before, known = resident(), lattices.until[: lattices.nodes].copy()
+    larger = lattices._with_room(lattices.until, 3_000_000)
+    assert larger.nbytes > 100_000_000 and resident() - before < 20_000_000
+    assert (larger[: lattices.nodes] == known).all()
