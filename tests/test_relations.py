@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tabprofile.plans import candidate_keys, correlations, data_dictionary, spellings
@@ -71,6 +72,25 @@ def test_correlations_are_those_of_mean_ranks(spark):
             assert correlation == pytest.approx(np.corrcoef(ranks[a], ranks[b])[0, 1], abs=1e-12)
 
 
+def test_ranks_of_a_row_may_come_in_several_batches():
+    draw = np.random.default_rng(2)
+    ranks = draw.normal(size=(40, 3, 3))
+    cells = [(row, column) for row in range(40) for column in range(3) if (row + column) % 4]
+    rows, columns = np.array(cells).T
+    table = pa.table({"row": rows, "column": columns, "ranks": [ranks[c].tolist() for c in cells]})
+    for size in (1, 7, 1000):
+        (got,) = correlations._products(3)(table.to_batches(max_chunksize=size))
+        for i, (a, b) in enumerate(combinations(range(3), 2)):
+            both = [r for r in range(40) if (r, a) in cells and (r, b) in cells]
+            assert got["n"][i].as_py() == len(both)
+            assert got["xy"][i].as_py() == pytest.approx(sum(ranks[r, a, b] * ranks[r, b, a] for r in both))
+
+
+def test_correlations_gather_no_list_for_each_row(spark):
+    table = spark.createDataFrame([(1, 2.0), (2, 1.0), (3, None)], "a int, b double")
+    assert "collect_list" not in correlations.rank_correlations(table)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_correlations_need_rows_and_numbers(spark):
     empty = spark.createDataFrame([], "a int, b double")
     assert [tuple(r) for r in correlations.rank_correlations(empty).collect()] == [("a", "b", 0, None)]
