@@ -13,6 +13,8 @@ group holding a third of the table reaches its reducer as one row per task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,8 @@ from tabprofile.session import shared_folder
 BROADCAST_PRINTS = 1_000_000
 # Fingerprints that are looked up apart from the others because they occur most often.
 FREQUENT = 1000
+# Rows that are grouped whole at a time.
+ROWS_TOGETHER = 20_000_000
 
 
 def comparable_column(f: T.StructField) -> Column:
@@ -42,7 +46,22 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 def row_groups(df: DataFrame, count_col: str = "occurrences") -> DataFrame:
     """Distinct rows (NaN as null) with how many times each occurs."""
     cols = [comparable_column(f) for f in df.schema.fields]
-    return df.select(*cols).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
+    return _grouped(df.select(*cols), df.columns, F.count(F.lit(1)).alias(count_col))
+
+
+def _grouped(rows: DataFrame, keys: list[str], total: Column) -> DataFrame:
+    """Group rows by all of ``keys``, a large table in parts.
+
+    A task that groups whole rows holds every different one it meets.  Equal rows are
+    always in the same part, so parts can be grouped one by one, and what a task holds
+    stops growing with the table.  Reading a table again costs less than moving it.
+    """
+    parts = rows.count() // ROWS_TOGETHER + 1
+    if parts == 1:
+        return rows.groupBy(*keys).agg(total)
+    hashed = [F.col(f.name) for f in rows.schema.fields if f.name in keys and not _contains_map(f.dataType)]
+    part = F.pmod(F.xxhash64(F.lit(3), *hashed), F.lit(parts))
+    return reduce(DataFrame.unionByName, [rows.where(part == i).groupBy(*keys).agg(total) for i in range(parts)])
 
 
 def _contains_map(dtype: T.DataType) -> bool:
@@ -146,7 +165,7 @@ def counts_from_groups(groups: DataFrame, count_col: str) -> DataFrame:
 def merge_groups(groups: DataFrame, count_col: str) -> DataFrame:
     """Re-group grouped rows, adding the counts of equal rows."""
     keys = [c for c in groups.columns if c != count_col]
-    return groups.groupBy(*keys).agg(F.sum(count_col).cast("bigint").alias(count_col))
+    return _grouped(groups, keys, F.sum(count_col).cast("bigint").alias(count_col))
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:

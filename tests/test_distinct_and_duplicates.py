@@ -54,3 +54,14 @@ def test_unique_rows_are_not_shuffled_whole(spark):
     rows, names = duplicates.with_fingerprint(table)
     found = duplicates._repeated_rows(rows, names, duplicates._by_fingerprint(rows, names))
     assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_large_tables_are_grouped_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "ROWS_TOGETHER", 20)
+    table = spark.createDataFrame(ROWS + [(None, None, float(i)) for i in range(40)], "a int, b int, c double")
+    groups = duplicates.row_groups(table, "k")
+    got = [tuple(r) for r in groups.collect()]
+    want = {(1, None, 0.0, 2), (None, 1, 0.0, 1), (None, 1, None, 2), (2, 2, 2.0, 1), (7, 7, 7.0, 50)} | {(None, None, float(i), 1) for i in range(40)}
+    assert len(got) == len(want) and set(got) == want
+    assert groups._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 5
+    assert {tuple(r) for r in duplicates.merge_groups(groups.unionByName(groups), "k").collect()} == {(*r[:3], 2 * r[3]) for r in want}
